@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 # Leading or trailing white space: spaces, tabs, line breaks.
 _EDGE_SPACE = r"^\s+|\s+$"
 
-# English three-letter month abbreviations, January first.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec"]
-
-_DAY_MONTH_YEAR = r"^(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})$"
-_YEAR_MONTH_DAY = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-_MONTH_DAY_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+# Shapes of the three accepted date formats; the year always has four digits.
+_DAY_MONTH_YEAR = r"^\d{1,2}\s+[A-Za-z]{3}\s+\d{4}$"
+_YEAR_MONTH_DAY = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_MONTH_DAY_YEAR = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 
 def _col(c) -> Column:
@@ -44,34 +41,18 @@ def yes_no(c) -> Column:
     return F.when(t == "yes", F.lit(True)).when(t == "no", F.lit(False)).otherwise(F.lit(None).cast("boolean"))
 
 
-def _iso_date(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
 def export_date(c) -> Column:
     """Parse an export date cell.
 
-    Tries '7 Mar 2011', then '2011-03-07' / '2011-3-7', then '3/7/2011'. Years
-    must have four digits and the result must be a real calendar date;
-    anything else gives NULL.
+    Tries '7 Mar 2011' (any case, any run of white space), then '2011-03-07'
+    or '2011-3-7', then '3/7/2011'. A regular expression fixes each shape
+    (four-digit years) and a strict ``try_to_date`` rejects dates that do
+    not exist, such as 31 Feb; anything else gives NULL.
     """
     s = strip_edges(c)
-    month_index = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-        F.lower(F.regexp_extract(s, _DAY_MONTH_YEAR, 2)),
-    ).cast("string")
-    dmy = _iso_date(F.regexp_extract(s, _DAY_MONTH_YEAR, 3), month_index,
-                    F.regexp_extract(s, _DAY_MONTH_YEAR, 1))
-    ymd = _iso_date(F.regexp_extract(s, _YEAR_MONTH_DAY, 1),
-                    F.regexp_extract(s, _YEAR_MONTH_DAY, 2),
-                    F.regexp_extract(s, _YEAR_MONTH_DAY, 3))
-    mdy = _iso_date(F.regexp_extract(s, _MONTH_DAY_YEAR, 3),
-                    F.regexp_extract(s, _MONTH_DAY_YEAR, 1),
-                    F.regexp_extract(s, _MONTH_DAY_YEAR, 2))
-    return (F.when(s.rlike(_DAY_MONTH_YEAR) & (month_index != "0"), dmy)
-            .when(s.rlike(_YEAR_MONTH_DAY), ymd)
-            .when(s.rlike(_MONTH_DAY_YEAR), mdy)
+    return (F.when(s.rlike(_DAY_MONTH_YEAR), F.try_to_date(F.regexp_replace(s, r"\s+", " "), "d MMM yyyy"))
+            .when(s.rlike(_YEAR_MONTH_DAY), F.try_to_date(s, "yyyy-M-d"))
+            .when(s.rlike(_MONTH_DAY_YEAR), F.try_to_date(s, "M/d/yyyy"))
             .otherwise(F.lit(None).cast("date")))
 
 

@@ -43,15 +43,18 @@ class SyncInputs:
 class SyncPlan:
     """All steps of one sync as lazy DataFrames.
 
-    With ``persist=True`` the classified records, the upserted households
-    and the next members are checkpointed in the shared folder the first
-    time they are used.
+    ``persist`` decides how shared results are kept: ``"match"``
+    checkpoints only the classified records, so later plans start from
+    them instead of re-planning the parsing and matching; ``True`` also
+    checkpoints the renames, upserted households and next members;
+    ``False`` keeps everything lazy. Checkpoints go to the shared folder,
+    so they survive a lost executor.
     """
 
     def __init__(self, inputs: SyncInputs, pull_at: datetime | None = None,
                  as_of: datetime | None = None, grace: timedelta = merge.ONE_HOUR,
                  min_overlap: float = 0.5, protect_present_names: bool = False,
-                 persist: bool = False):
+                 persist: bool | str = False):
         self.inputs = inputs
         self.pull_at = pull_at if pull_at is not None else latest_pull(inputs.export_rows)
         self.as_of = as_of if as_of is not None else self.pull_at
@@ -60,7 +63,9 @@ class SyncPlan:
         self.protect_present_names = protect_present_names
         self.persist = persist
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, shared: bool = False) -> DataFrame:
+        if self.persist == "match":
+            return materialize(df) if shared else df
         return materialize(df) if self.persist else df
 
     @cached_property
@@ -77,7 +82,7 @@ class SyncPlan:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return self._keep(classify_changes(self.matched))
+        return self._keep(classify_changes(self.matched), shared=True)
 
     @cached_property
     def incoming_households(self) -> DataFrame:
@@ -89,9 +94,9 @@ class SyncPlan:
 
     @cached_property
     def renames(self) -> DataFrame:
-        return hh_ops.detect_household_renames(
+        return self._keep(hh_ops.detect_household_renames(
             self.overlap, self.inputs.households, self.incoming_households,
-            self.min_overlap, self.protect_present_names)
+            self.min_overlap, self.protect_present_names))
 
     @cached_property
     def renamed_households(self) -> DataFrame:

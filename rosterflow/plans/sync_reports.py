@@ -34,6 +34,8 @@ def sync_inputs(spark: SparkSession, root: str) -> SyncInputs:
 
 def plan_for(spark: SparkSession, root: str, pull_at: datetime | None = None,
              as_of: datetime | None = None, **kw) -> SyncPlan:
+    """The sync of one pull; the match result is computed once per report."""
+    kw.setdefault("persist", "match")
     return SyncPlan(sync_inputs(spark, root), pull_at=pull_at, as_of=as_of, **kw)
 
 

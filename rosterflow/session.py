@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Only takes effect when this call starts the JVM (local mode).
+    "spark.driver.memory": "16g",
 }
 
 
