@@ -26,9 +26,16 @@ def blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def display_name(preferred: Column, original: Column) -> Column:
-    """The preferred name when set, else the identity name."""
-    return F.when(blank(preferred), original).otherwise(preferred)
+def display_name(preferred: Column, original: Column, fallback: Column | None = None) -> Column:
+    """The preferred name when set, else the identity name.
+
+    With ``fallback``, a blank identity name leaves that value (the stored
+    display name) instead of blanking the display name.
+    """
+    out = F.when(~blank(preferred), preferred)
+    if fallback is not None:
+        out = out.when(blank(original), fallback)
+    return out.otherwise(original)
 
 
 def stable_id(*parts: Column) -> Column:

@@ -97,7 +97,9 @@ def apply_member_changes(members: DataFrame, classified: DataFrame, households:
 
     NULLs in the record overwrite stored values. The household link follows
     the record's household name in ``households`` (the post-upsert table).
-    A pass-2 match also takes the record's name as identity name. Status,
+    A pass-2 match also takes the record's name as identity name. The
+    display name is the preferred name, else the identity name, else (when
+    both are blank) the stored display name is kept. Status,
     Friend flag, last-seen time, coordinates and notes never change.
     """
     win = member_updates(classified)
@@ -111,7 +113,8 @@ def apply_member_changes(members: DataFrame, classified: DataFrame, households:
     cols = {
         "household_id": F.when(hit, F.col("_hh_id")).otherwise(F.col("household_id")),
         "original_full_name": original,
-        "full_name": F.when(hit, display_name(F.col("_u_preferred_name"), original)).otherwise(F.col("full_name")),
+        "full_name": F.when(hit, display_name(F.col("_u_preferred_name"), original, F.col("full_name")))
+        .otherwise(F.col("full_name")),
         **{f: F.when(hit, F.col(f"_u_{f}")).otherwise(F.col(f)) for f in MEMBER_FIELDS},
         "updated_at": F.when(hit, F.lit(as_of)).otherwise(F.col("updated_at")),
     }
