@@ -56,7 +56,7 @@ def export_marital_status(spark: SparkSession, root: str) -> DataFrame:
 
 def normalized_pull(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
     """Typed member records of one pull."""
-    return plan_for(spark, root, pull_at).records
+    return plan_for(spark, root, pull_at, persist=False).records
 
 
 def export_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -78,17 +78,17 @@ def roster_key_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pull_matches(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
-    return plan_for(spark, root, pull_at).matched.select(
+    return plan_for(spark, root, pull_at, persist=False).matched.select(
         "source_file", "row_number", "member_id", "match_pass", "h", "stored_h")
 
 
 def pull_changes(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
-    return plan_for(spark, root, pull_at).classified.select(
+    return plan_for(spark, root, pull_at, persist=False).classified.select(
         "source_file", "row_number", "full_name", "member_id", "change_type")
 
 
 def pull_household_overlap(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
-    return plan_for(spark, root, pull_at).overlap
+    return plan_for(spark, root, pull_at, persist=False).overlap
 
 
 def pull_household_renames(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
@@ -96,11 +96,11 @@ def pull_household_renames(spark: SparkSession, root: str, pull_at: datetime | N
 
 
 def pull_households(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
-    return plan_for(spark, root, pull_at).incoming_households
+    return plan_for(spark, root, pull_at, persist=False).incoming_households
 
 
 def pull_household_rosters(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
-    return household_rosters(plan_for(spark, root, pull_at).records)
+    return household_rosters(plan_for(spark, root, pull_at, persist=False).records)
 
 
 def expected_members(spark: SparkSession, root: str) -> DataFrame:
