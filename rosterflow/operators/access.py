@@ -75,9 +75,19 @@ def filter_by_sensitivity(visits: DataFrame, tasks: DataFrame, profiles: DataFra
 
 
 def task_list(tasks: DataFrame, profiles: DataFrame,
-              statuses: Sequence[str] = ("Not Started", "In Progress"), mine: bool = False) -> DataFrame:
-    t = tasks.where(F.col("status").isin(*statuses)).select(
-        "id", "permission_level", "status", "priority", "due_date", "assigned_to", "assign_to_bishopric")
+              statuses: Sequence[str] = ("Not Started", "In Progress"), mine: bool = False,
+              member_id: str | None = None, household_id: str | None = None,
+              org: str | None = None) -> DataFrame:
+    """Per viewer, visible tasks in ``statuses``, optionally only one member's,
+    one household's or one organisation's, or only the viewer's own."""
+    t = tasks.where(F.col("status").isin(*statuses))
+    if member_id is not None:
+        t = t.where(F.col("member_id") == member_id)
+    if household_id is not None:
+        t = t.where(F.col("household_id") == household_id)
+    if org is not None:
+        t = t.where(F.col("task_org") == org)
+    t = t.select("id", "permission_level", "status", "priority", "due_date", "assigned_to", "assign_to_bishopric")
     seen = visible_tasks(t, profiles)
     if mine:
         seen = seen.where((F.col("assigned_to") == F.col("viewer_id"))

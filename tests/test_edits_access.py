@@ -133,3 +133,15 @@ def test_visit_recency_bands(spark):
     got = {r.household_id: (r.days_since, r.band) for r in maps.visit_recency(hh, v, as_of).collect()}
     assert got == {"h30": (30, "le_30"), "h31": (31, "le_90"), "h90": (90, "le_90"), "h91": (91, "gt_90"),
                    "h-2": (-2, "le_30"), "none": (None, "none")}
+
+
+def test_search_filters(spark):
+    from rosterflow.operators.reports import search_members, status_keys
+    m = members(spark, [{"id": "a", "full_name": "Mara", "callings": "Primary Teacher, Organist "},
+                        {"id": "b", "full_name": "Omar", "is_non_member": True},
+                        {"id": "c", "full_name": "Zed", "city": "MARble", "lcr_status": "unknown"}])
+    assert [r.id for r in search_members(m, "MAR").orderBy("position").collect()] == ["a", "b", "c"]
+    assert [r.id for r in search_members(m, "mar", friends="exclude", statuses=["active"]).collect()] == ["a"]
+    assert [r.id for r in search_members(m, None, callings=["Organist"]).collect()] == ["a"]
+    labels = spark.createDataFrame([("Less-Active",), ("Nope",)], "label string")
+    assert [r.lcr_status for r in status_keys(labels).collect()] == ["less_active", None]
