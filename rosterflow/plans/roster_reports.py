@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rosterflow.operators import access, callings, edits, maps, quality, reports
 from rosterflow.schemas import ASSIGNMENT_STATUSES
 from rosterflow.session import work_path
-from rosterflow.sources.mirror import plan_mirror
+from rosterflow.sources.mirror import mirror_action_counts, plan_mirror
 from rosterflow.sources.snapshots import write_snapshot
 from rosterflow.sources.tables import Tables
 
@@ -79,6 +79,12 @@ def household_profiles(spark: SparkSession, root: str) -> DataFrame:
                                    t["visits"], t["tasks"])
 
 
+def member_details(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.member_profiles(t["members"], t["calling_assignments"], t["callings"],
+                                   t["ministering_assignments"], t["visits"], t["tasks"])
+
+
 def ministering_pairs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.ministering_roster(t["ministering_assignments"], t["members"], t["households"])
@@ -242,6 +248,11 @@ def mirror_plan(spark: SparkSession, root: str) -> DataFrame:
     return plan_mirror(Tables(spark, root)["mirror_files"])
 
 
+def mirror_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Files to create, update and skip when mirroring the backup folder."""
+    return mirror_action_counts(mirror_plan(spark, root))
+
+
 def backup_tables(spark: SparkSession, root: str, out: str | None = None,
                   backup_date: date = REVIEW_DATE, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
     """Write a dated backup of every stored table; returns its manifest."""
