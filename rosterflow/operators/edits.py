@@ -14,8 +14,7 @@ from rosterflow.functions.identity import stable_id
 from rosterflow.operators.match import is_friend
 from rosterflow.operators.merge import contact_field_value
 from rosterflow.schemas import (
-    CONTACT_FIELDS, FLAGGED_STATUS, HOUSEHOLD_COLUMNS, HOUSEHOLD_STATUSES, MEMBER_COLUMNS,
-    MEMBER_STATUSES,
+    CONTACT_FIELDS, FLAGGED_STATUS, HOUSEHOLD_COLUMNS, HOUSEHOLD_STATUSES, MEMBER_STATUSES,
 )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.identity import declared_order, display_name, stable_id
-from rosterflow.operators.match import is_friend
 from rosterflow.schemas import (
     ADDRESS_COLUMNS, CONTACT_FIELDS, FLAGGED_STATUS, HOUSEHOLD_COLUMNS, MEMBER_COLUMNS,
     MEMBER_FIELDS, MEMBER_STATUSES, TERMINAL_STATUSES,

@@ -4,7 +4,7 @@ import hashlib
 import json
 import os
 import zipfile
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
