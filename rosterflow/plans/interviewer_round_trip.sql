@@ -1,12 +1,16 @@
--- Interviewer selection per assignment and its re-encoding; invalid selections left out.
+-- Interviewer selection per assignment and its re-encoding; a rejected selection keeps the stored columns.
 WITH s AS (
-  SELECT id, CASE WHEN interview_assigned_group = 'bishopric' THEN 'bishopric'
-                  WHEN interview_assigned_to IS NOT NULL THEN interview_assigned_to ELSE '' END AS selection
+  SELECT id, interview_assigned_to AS stored_to, interview_assigned_group AS stored_group,
+    CASE WHEN interview_assigned_group = 'bishopric' THEN 'bishopric'
+         WHEN interview_assigned_to IS NOT NULL THEN interview_assigned_to ELSE '' END AS selection
   FROM calling_assignments
+),
+v AS (
+  SELECT *, selection IN ('bishopric', '', 'none')
+    OR regexp_matches(selection, '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$') AS ok
+  FROM s
 )
 SELECT id, selection,
-  CASE WHEN selection IN ('bishopric', '', 'none') THEN NULL ELSE selection END AS interview_assigned_to,
-  CASE WHEN selection = 'bishopric' THEN 'bishopric' END AS interview_assigned_group
-FROM s
-WHERE selection IN ('bishopric', '', 'none')
-   OR regexp_matches(selection, '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+  CASE WHEN NOT ok THEN stored_to WHEN selection IN ('bishopric', '', 'none') THEN NULL ELSE selection END AS interview_assigned_to,
+  CASE WHEN NOT ok THEN stored_group WHEN selection = 'bishopric' THEN 'bishopric' END AS interview_assigned_group
+FROM v

@@ -90,8 +90,8 @@ def test_interviewer_encoding(spark):
     enc, rej = callings.encode_interviewers(a)
     got = {r.id: (r.selection, r.interview_assigned_to, r.interview_assigned_group) for r in enc.collect()}
     assert got == {"g": ("bishopric", None, "bishopric"), "p": (PROFILE_UUID, PROFILE_UUID, None),
-                   "n": ("", None, None), "case": ("", None, None)}
-    assert [r.id for r in rej.collect()] == ["bad"]
+                   "n": ("", None, None), "case": ("", None, None), "bad": ("someone", "someone", None)}
+    assert [(r.id, r.selection) for r in rej.collect()] == [("bad", "someone")]
     shown = {r.id: r.interviewer_display for r in callings.resolve_interviewers(a, profiles(spark)).collect()}
     assert shown == {"g": "Bishopric", "p": "Person Q", "n": None, "bad": None, "case": None}
     pending = {(r.viewer_id, r.assignment_id): r.via for r in callings.pending_interviews(a, profiles(spark)).collect()}
