@@ -130,3 +130,47 @@ def test_global_position_matches_sorted_order(spark):
     got = [r.id for r in with_position(df, [F.asc_nulls_last("s"), F.desc("n"), F.col("id")]).orderBy("position").collect()]
     want = [r[0] for r in sorted(rows, key=lambda r: (r[1] is None, r[1] or "", -r[2], r[0]))]
     assert got == want
+
+
+def _reference_timeline(start_status, events, levels):
+    """Plain-Python fold of the status machine, for comparison."""
+    status, held, arch, out = start_status, None, False, []
+    for seq, action, actor in sorted(events):
+        lvl = levels.get(actor, 99)
+        if action == "resume":
+            nxt = held if status == "On Hold" else None
+        elif action == "archive":
+            nxt = status if status in callings.ARCHIVABLE and not arch and lvl <= 3 else None
+        elif action == "unarchive":
+            nxt = status if arch and lvl <= 3 else None
+        else:
+            nxt = callings.TRANSITIONS.get((status, action))
+        out.append((seq, status, nxt if nxt else status, "applied" if nxt else "rejected"))
+        if nxt:
+            held = status if action == "hold" else (None if action == "resume" else held)
+            arch = True if action == "archive" else (False if action == "unarchive" else arch)
+            status = nxt
+    return out
+
+
+def test_chunked_fold_matches_reference(spark):
+    rnd = random.Random(11)
+    actions = callings.ACTIONS + ["bogus"]
+    actors = ["bish", "council", "clerk"]
+    levels = {"bish": 1, "council": 5, "clerk": 3}
+    starts = {"big": "Discussing", "a": "Active", "b": "Proposed", "c": "Odd Status"}
+    evs = []
+    for aid, n in {"big": 400, "a": 7, "b": 30, "c": 5}.items():
+        for seq in rnd.sample(range(1, 5 * n), n):
+            evs.append((aid, seq, rnd.choice(actions), rnd.choice(actors)))
+    a = assignments(spark, [{"id": k, "calling_id": "c", "status": v} for k, v in starts.items()])
+    e = spark.createDataFrame([(aid, seq, act, who, T0 + timedelta(minutes=seq), None, None)
+                               for aid, seq, act, who in evs], E_SCHEMA)
+    want = set()
+    for aid, st in starts.items():
+        for seq, frm, to, outcome in _reference_timeline(st, [(s, x, w) for i, s, x, w in evs if i == aid], levels):
+            want.add((aid, seq, frm, to, outcome))
+    for size in (1, 3, 1000):
+        _, timeline, _ = callings.apply_calling_events(a, e, profiles(spark), chunk_size=size)
+        got = {(r.assignment_id, r.seq, r.from_status, r.to_status, r.outcome) for r in timeline.collect()}
+        assert got == want, size
