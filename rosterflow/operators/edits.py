@@ -7,12 +7,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.identity import stable_id
 from rosterflow.operators.match import is_friend
 from rosterflow.operators.merge import contact_field_value
+from rosterflow.operators.ranking import with_previous
 from rosterflow.schemas import (
     CONTACT_FIELDS, FLAGGED_STATUS, HOUSEHOLD_COLUMNS, HOUSEHOLD_STATUSES, MEMBER_STATUSES,
 )
@@ -24,17 +25,17 @@ def apply_contact_edits(members: DataFrame, edits: DataFrame) -> tuple[DataFrame
     ``edits`` has edit_id, member_id, field_name, new_value, changed_by,
     changed_at; an empty new value means NULL. Edits of one member and field
     apply in (changed_at, edit_id) order; the value before the first is the
-    stored one. Friends' edits are applied but not logged. Returns
-    (next members, log).
+    stored one; the previous edit is found through global positions, so one
+    member with very many edits is not folded in a single task. Friends'
+    edits are applied but not logged. Returns (next members, log).
     """
     m = members.select(F.col("id").alias("member_id"), "is_non_member",
                        *[F.col(f).alias(f"_m_{f}") for f in CONTACT_FIELDS])
     e = edits.where(F.col("field_name").isin(*CONTACT_FIELDS)).join(m, "member_id")
     e = e.withColumn("new_value", F.nullif(F.col("new_value"), F.lit("")))
-    w = Window.partitionBy("member_id", "field_name").orderBy("changed_at", "edit_id")
+    e = with_previous(e, ["member_id", "field_name"], ["changed_at", "edit_id"], "new_value", "_prev")
     stored = contact_field_value(F.col("field_name"), "_m_")
-    before = F.when(F.row_number().over(w) == 1, stored).otherwise(F.lag("new_value").over(w))
-    e = e.withColumn("old_value", before)
+    e = e.withColumn("old_value", F.when(F.col("_has_prev"), F.col("_prev")).otherwise(stored))
     log = e.where(~F.col("new_value").eqNullSafe(F.col("old_value")) & ~is_friend()).select(
         "edit_id", "member_id", "field_name", "old_value", "new_value", "changed_by", "changed_at")
     # Last edit per field; a struct keeps "edited to NULL" apart from "not edited".
@@ -206,9 +207,8 @@ def apply_note_edits(notes: DataFrame, edits: DataFrame) -> tuple[DataFrame, Dat
     e = edits.withColumn("text", F.when(F.col("html").rlike(EMPTY_PARAGRAPH), F.lit("")).otherwise(F.col("html")))
     stored = notes.select(F.col("id"), F.col("notes").alias("_stored"))
     e = e.join(stored, "id", "left")
-    w = Window.partitionBy("id").orderBy("at", "edit_id")
-    before = F.when(F.row_number().over(w) == 1, F.col("_stored")).otherwise(F.lag("text").over(w))
-    e = e.withColumn("before", before)
+    e = with_previous(e, ["id"], ["at", "edit_id"], "text", "_prev")
+    e = e.withColumn("before", F.when(F.col("_has_prev"), F.col("_prev")).otherwise(F.col("_stored")))
     kept = e.where(~F.col("text").eqNullSafe(F.col("before"))).select("edit_id", "id", "before", "text", "at")
     last = kept.groupBy(F.col("id").alias("_nid")).agg(F.max_by("text", F.struct("at", "edit_id")).alias("_text"))
     n = notes.join(last, notes.id == last._nid, "left")

@@ -29,6 +29,24 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         (F.col("_offset") + F.col("_mono") - F.col("_base") + 1).alias(name), *df.columns)
 
 
+def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the ``value`` of the row just before each row within its
+    ``keys`` group in ``order`` (NULL for the first), and ``_has_prev``.
+
+    Rows get global positions (range-partitioned, so one large group spreads
+    over many tasks) and each row joins the row one position earlier; the
+    join key is unique, so it cannot skew.
+    """
+    pos = with_position(df, [F.col(c) for c in keys + order], "_pos")
+    prev = pos.select((F.col("_pos") + 1).alias("_pos"), *[F.col(k).alias(f"_pk_{k}") for k in keys],
+                      F.col(value).alias(name))
+    j = pos.join(prev, "_pos", "left")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(f"_pk_{k}").eqNullSafe(F.col(k))
+    return j.select(*df.columns, F.when(same, F.col(name)).alias(name), same.alias("_has_prev"))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; otherwise let AQE choose."""
     n = df.limit(max_rows + 1).count()
