@@ -247,8 +247,11 @@ def sync_roster(spark: SparkSession, inputs: SyncInputs, out: str, pull_at: date
     """
     plan = SyncPlan(inputs, pull_at=pull_at, as_of=as_of, grace=grace,
                     protect_present_names=protect_present_names)
-    records = plan.records
-    if records.limit(1).count() == 0:
+    # A record exists exactly when a row of the pull has a non-empty name;
+    # checking the raw rows is a pushed-down scan with no shuffle.
+    named = inputs.export_rows.where(
+        (F.col("pulled_at") == F.lit(plan.pull_at)) & F.col("full_name").isNotNull() & (F.col("full_name") != ""))
+    if named.limit(1).count() == 0:
         raise EmptyPullError(f"pull {plan.pull_at} has no records; nothing written")
     plan.classified = write_change_set(classify_changes(plan.matched), f"{out}/changes")
     plan.renames.write.mode("overwrite").parquet(f"{out}/household_renames")
