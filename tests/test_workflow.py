@@ -170,7 +170,7 @@ def test_chunked_fold_matches_reference(spark):
     for aid, st in starts.items():
         for seq, frm, to, outcome in _reference_timeline(st, [(s, x, w) for i, s, x, w in evs if i == aid], levels):
             want.add((aid, seq, frm, to, outcome))
-    for size in (1, 3, 1000):
-        _, timeline, _ = callings.apply_calling_events(a, e, profiles(spark), chunk_size=size)
+    for size, fanout in ((1, 2), (3, 4), (1000, 1000)):
+        _, timeline, _ = callings.apply_calling_events(a, e, profiles(spark), chunk_size=size, fanout=fanout)
         got = {(r.assignment_id, r.seq, r.from_status, r.to_status, r.outcome) for r in timeline.collect()}
         assert got == want, size
