@@ -66,3 +66,61 @@ def test_select_pull_keeps_one_copy_and_latest_pull(spark):
     rows = select_pull(latest.unionByName(copy).unionByName(older))
     assert sorted(r.full_name for r in rows.collect()) == ["A", "B"]
     assert rows.select(F.max("pulled_at")).first()[0].timestamp() == PULL.timestamp()
+
+
+def _python_date(s):
+    """Plain-Python reading of the three export date formats, for comparison."""
+    import re
+    from datetime import date as d
+    if s is None:
+        return None
+    t = s.strip(" \t\n\r\f\v")
+    months = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+    for pattern, order in ((r"(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})", "dmy"), (r"(\d{4})-(\d{1,2})-(\d{1,2})", "ymd"),
+                           (r"(\d{1,2})/(\d{1,2})/(\d{4})", "mdy")):
+        m = re.fullmatch(pattern, t, re.ASCII)
+        if not m:
+            continue
+        a, b, c = m.groups()
+        if order == "dmy":
+            if b.lower() not in months:
+                return None
+            y, mo, dd = int(c), months.index(b.lower()) + 1, int(a)
+        elif order == "ymd":
+            y, mo, dd = int(a), int(b), int(c)
+        else:
+            y, mo, dd = int(c), int(a), int(b)
+        try:
+            return d(y, mo, dd)
+        except ValueError:
+            return None
+    return None
+
+
+def test_parsers_agree_with_python_on_random_cells(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    space = st.sampled_from(["", " ", "  ", "\t", "\n"])
+    day = st.integers(0, 32).map(str) | st.sampled_from(["07", "00", "123"])
+    month = st.sampled_from(["Mar", "MAR", "mar", "Sept", "Feb", "xyz", "Dec"])
+    year = st.sampled_from(["2011", "2012", "11", "99999", "1900"])
+    num = st.integers(0, 13).map(str) | st.sampled_from(["02", "003"])
+    cell = st.one_of(
+        st.tuples(space, day, st.sampled_from([" ", "  ", "\t"]), month, st.just(" "), year, space).map("".join),
+        st.tuples(space, year, st.just("-"), num, st.just("-"), day, space).map("".join),
+        st.tuples(space, num, st.just("/"), day, st.just("/"), year, space).map("".join),
+        st.sampled_from(["", "junk", None, "yes", " No ", "y", "YES\n", "n o"]),
+    )
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(cell, min_size=50, max_size=200))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        rows = df.select("s", export_date("s").alias("d"), yes_no("s").alias("f")).collect()
+        for r in rows:
+            assert r.d == _python_date(r.s), r.s
+            word = None if r.s is None else r.s.strip(" \t\n\r\f\v").lower()
+            assert r.f == {"yes": True, "no": False}.get(word), r.s
+
+    check()
