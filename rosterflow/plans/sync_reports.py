@@ -161,8 +161,12 @@ def missing_member_report(spark: SparkSession, root: str, pull_at: datetime | No
 
 def pull_summary(spark: SparkSession, root: str, pull_at: datetime | None = None,
                  as_of: datetime | None = None) -> DataFrame:
-    """The sync summary of one pull, computed without writing anything."""
-    return plan_for(spark, root, pull_at, as_of).summary().select(*SUMMARY_COLUMNS)
+    """The sync summary of one pull, computed without writing any state.
+
+    Its parts reuse the upserted households and next members several
+    times, so those are checkpointed too.
+    """
+    return plan_for(spark, root, pull_at, as_of, persist=True).summary().select(*SUMMARY_COLUMNS)
 
 
 def run_sync(spark: SparkSession, root: str, out: str | None = None,
