@@ -132,7 +132,7 @@ def test_global_position_matches_sorted_order(spark):
     assert got == want
 
 
-def _reference_timeline(start_status, events, levels):
+def _plain_timeline(start_status, events, levels):
     """Plain-Python fold of the status machine, for comparison."""
     status, held, arch, out = start_status, None, False, []
     for seq, action, actor in sorted(events):
@@ -153,7 +153,7 @@ def _reference_timeline(start_status, events, levels):
     return out
 
 
-def test_chunked_fold_matches_reference(spark):
+def test_chunked_fold_matches_plain_fold(spark):
     rnd = random.Random(11)
     actions = callings.ACTIONS + ["bogus"]
     actors = ["bish", "council", "clerk"]
@@ -168,7 +168,7 @@ def test_chunked_fold_matches_reference(spark):
                                for aid, seq, act, who in evs], E_SCHEMA)
     want = set()
     for aid, st in starts.items():
-        for seq, frm, to, outcome in _reference_timeline(st, [(s, x, w) for i, s, x, w in evs if i == aid], levels):
+        for seq, frm, to, outcome in _plain_timeline(st, [(s, x, w) for i, s, x, w in evs if i == aid], levels):
             want.add((aid, seq, frm, to, outcome))
     for size, fanout in ((1, 2), (3, 4), (1000, 1000)):
         _, timeline, _ = callings.apply_calling_events(a, e, profiles(spark), chunk_size=size, fanout=fanout)
