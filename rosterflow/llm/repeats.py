@@ -1,6 +1,6 @@
 """Long byte strings that occur again anywhere in a corpus, and texts without them.
 
-A string of 100 bytes can only repeat if its anchor does: the 32 bytes within it
+A string of 100 bytes can only repeat if its anchor does: the 24 bytes within it
 whose hash is smallest. Windows in a row that share an anchor form a run. Runs
 whose whole text repeats are settled by their hash. The few that share an anchor
 but not all of their text go, with that text, to a suffix sort that tells
@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.texts import SpanHasher, gather, list_column, mixed, runs, text_bytes, text_chunks, typed, window_minima
+from rosterflow.llm.texts import (SpanHasher, gather, list_column, mixed, runs, spread, text_chunks, typed,
+                                  window_minima)
 from rosterflow.session import materialize
 
 LENGTH = 100
-ANCHOR = 32
+ANCHOR = 24
 
+GROUP_BYTES = 1 << 20
 RUN = "anchor long, content long, place long, tag int, begin int, windows int, again boolean"
 RUN_COLUMNS = ["anchor", "content", "place", "tag", "begin", "windows", "again"]
 
@@ -52,6 +55,13 @@ def mark_repeats(anchor, content, place, tag, begin, again) -> tuple[np.ndarray,
     return order, done | ~same, ~done & same & (contents[group] > 1)
 
 
+def _group_starts(ordered: np.ndarray) -> np.ndarray:
+    """For each of these ordered values, the index of the first equal one."""
+    at = np.arange(len(ordered))
+    at[1:][ordered[1:] == ordered[:-1]] = 0
+    return np.maximum.accumulate(at)
+
+
 def sort_windows(data: np.ndarray, length: int) -> np.ndarray:
     """A bucket number for the ``length`` bytes from each position; equal strings share one.
 
@@ -67,21 +77,17 @@ def sort_windows(data: np.ndarray, length: int) -> np.ndarray:
     for i in range(depth):
         first = (first << np.uint64(8)) | padded[i:i + n]
     bucket = np.full(n + length, n, np.int64)
-    order = np.argsort(first, kind="stable")
-    ordered = first[order]
-    bucket[order] = np.searchsorted(ordered, ordered)
+    order = np.argsort(first)
+    bucket[order] = _group_starts(first[order])
     active = np.arange(n)
     while depth < length:
-        _, where, size = np.unique(bucket[active], return_inverse=True, return_counts=True)
-        active = active[size[where] > 1]
+        active = active[np.bincount(bucket[active], minlength=1)[bucket[active]] > 1]
         step = min(depth, length - depth)
-        own, later = bucket[active], bucket[active + step]
-        order = np.lexsort((later, own))
-        own, later = own[order], later[order]
-        new_own = np.concatenate(([True], own[1:] != own[:-1]))[:len(own)]
-        new = new_own | np.concatenate(([True], later[1:] != later[:-1]))[:len(own)]
-        at = np.arange(len(own))
-        bucket[active[order]] = own + np.maximum.accumulate(at * new) - np.maximum.accumulate(at * new_own)
+        keys = bucket[active] * (n + 1) + bucket[active + step]
+        order = np.argsort(keys)
+        active, keys = active[order], keys[order]
+        own = keys // (n + 1)
+        bucket[active] = own + _group_starts(keys) - _group_starts(own)
         depth += step
     return bucket[:n]
 
@@ -91,8 +97,10 @@ def earlier_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     starts = np.flatnonzero(np.arange(len(data)) + length <= offsets[doc + 1]) if len(data) else doc
     bucket = sort_windows(data, length)[starts]
-    _, first, where = np.unique(bucket, return_index=True, return_inverse=True)
-    again = starts[first[where] != np.arange(len(starts))]
+    at = np.arange(len(starts))
+    first = np.full(len(data) + 1, len(starts))
+    np.minimum.at(first, bucket, at)
+    again = starts[first[bucket] != at]
     low, high = runs(again - np.arange(len(again)) + doc[again] * (len(data) + 1))
     return again[low], again[high]
 
@@ -136,12 +144,11 @@ def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
                 [*(pa.array(x[order]) for x in (anchor, place, tag, begin, windows)), pa.array(again)],
                 ["anchor", "place", "tag", "begin", "windows", "again"])
 
-    found = materialize(keyed.mapInArrow(scan, RUN).repartition("anchor").mapInArrow(
+    found = materialize(spread(keyed.mapInArrow(scan, RUN), "anchor").mapInArrow(
         settle, "anchor long, place long, tag int, begin int, windows int, again boolean"))
 
     def cut(batches):
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
+        for batch, data, offsets in text_chunks(batches, size=8 * GROUP_BYTES):
             wanted = batch.column("wanted")
             doc = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
             fields = wanted.flatten()
@@ -160,27 +167,37 @@ def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
         batches = list(batches)
         if not sum(b.num_rows for b in batches):
             return
-        table = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in ("place", "tag", "begin")])
+        table = pa.Table.from_batches(batches)
+        anchor, place, tag, begin = (table.column(c).to_numpy() for c in ("anchor", "place", "tag", "begin"))
+        order = np.lexsort((begin, tag, place, anchor))
+        # A repeated row of one document brings its pieces twice.
+        new = np.logical_or.reduce([np.diff(x[order], prepend=~x[order[:1]]) != 0 for x in (anchor, place, tag, begin)])
+        order = order[new]
+        # Whole groups of one anchor, together about a million bytes, are sorted at a time.
+        cuts = np.flatnonzero(np.diff(anchor[order], prepend=~anchor[order[:1]]))
+        size = np.cumsum(pc.binary_length(table.column("piece")).to_numpy()[order])[cuts] // GROUP_BYTES
+        cuts = cuts[np.flatnonzero(np.diff(size, prepend=-1))].tolist()
+        for first, last in zip(cuts, [*cuts[1:], len(order)]):
+            yield compare_group(table.take(pa.array(order[first:last])))
+
+    def compare_group(table):
         place, tag, begin = (table.column(c).to_numpy() for c in ("place", "tag", "begin"))
-        new = np.concatenate(([True], (place[1:] != place[:-1]) | (tag[1:] != tag[:-1]) | (begin[1:] != begin[:-1])))
-        table = table.filter(pa.array(new))
-        place, tag, begin = place[new], tag[new], begin[new]
-        pieces = table.column("piece").combine_chunks().cast(pa.large_binary())
+        pieces = table.column("piece").cast(pa.large_binary()).combine_chunks()
         offsets = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
         data = np.frombuffer(pieces.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
         offsets = offsets - offsets[0]
         low, high = earlier_windows(data, offsets, length)
         doc = np.searchsorted(offsets, low, "right") - 1
         start = begin[doc] + low - offsets[doc]
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array(place[doc]), pa.array(tag[doc]), pa.array(start.astype(np.int32)),
              pa.array((start + high - low + length).astype(np.int32))], ["place", "tag", "begin", "end"])
 
     wanted = (found.where("NOT again").groupBy("place", "tag")
               .agg(F.collect_list(F.struct("anchor", "begin", "windows")).alias("wanted")))
-    compared = (keyed.join(wanted, ["place", "tag"])
-                .mapInArrow(cut, "anchor long, place long, tag int, begin int, piece binary").repartition("anchor")
-                .mapInArrow(compare, "place long, tag int, begin int, end int"))
+    pieces = keyed.join(wanted, ["place", "tag"]).mapInArrow(
+        cut, "anchor long, place long, tag int, begin int, piece binary")
+    compared = spread(pieces, "anchor").mapInArrow(compare, "place long, tag int, begin int, end int")
     settled = found.where("again").select("place", "tag", "begin", (F.col("begin") + F.col("windows") + length - 1).alias("end"))
     return settled.union(compared)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.components import connected_components
-from rosterflow.llm.texts import LOWER, SPACED_WORDS, find_words, text_chunks, typed
+from rosterflow.llm.texts import LOWER, SPACED_WORDS, find_words, spread, text_chunks, typed
 from rosterflow.session import materialize
 
 HASH_SEED = 42
@@ -185,8 +185,8 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                                    table.column("value").to_numpy().view(np.uint64), max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
-    return (values.mapInArrow(replicate, "anchor long, value long").repartition("anchor")
-            .mapInArrow(compare, "a long, b long"))
+    replicas = values.mapInArrow(replicate, "anchor long, value long")
+    return spread(replicas, "anchor").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:

@@ -166,3 +166,12 @@ def list_column(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
 def typed(df: DataFrame, *columns: str) -> str:
     """These columns with their types, as the start of a schema."""
     return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by key over as many partitions as the session has for shuffles.
+
+    For stages that hold a partition in arrays: adaptive execution doesn't join
+    partitions of a stated number, so their size follows the session's setting.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
