@@ -6,12 +6,19 @@ package finds, long texts and lists as digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.decontaminate import benchmark_overlap
+from rosterflow.llm.pieces import decode_pieces, encode_pieces
+from rosterflow.llm.quality_rules import passes, rule_ledger
 from rosterflow.llm.repeats import remove_repeats
 from rosterflow.llm.simhash import near_duplicates
+from rosterflow.llm.token_files import read_token_files, write_token_files
+from rosterflow.llm.url_rules import judge_urls
+from rosterflow.session import work_path
 from rosterflow.sources.tables import read_table
 
 
@@ -33,3 +40,41 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     found = near_duplicates(read_table(spark, tables, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+#: Which pages to keep out: (host, path, verdict).
+PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the address rules allow each page."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, tables, "pages"), rules)
+
+
+def document_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether the newest policy keeps it."""
+    ledger = rule_ledger(read_table(spark, tables, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~passes("basic-1")).alias("base_failed"), passes("full-1").alias("kept"), "failures")
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_pieces(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document as SentencePiece ids, and the text that they decode to."""
+    model = _tokenizer("piece_bpe_32k.model", tokenizers)
+    texts = decode_pieces(encode_pieces(read_table(spark, tables, "documents"), model), model)
+    return texts.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_token_files(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as files of token ids, then say where each lies, as read back."""
+    folder = work_path(spark, "tokens")
+    write_token_files(read_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
