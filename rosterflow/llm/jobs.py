@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.decontaminate import benchmark_overlap
+from rosterflow.llm.language import identify_languages
+from rosterflow.llm.ngrams import score_texts
 from rosterflow.llm.pieces import decode_pieces, encode_pieces
+from rosterflow.llm.quality_model import score_quality
 from rosterflow.llm.quality_rules import passes, rule_ledger
 from rosterflow.llm.repeats import remove_repeats
 from rosterflow.llm.simhash import near_duplicates
@@ -22,6 +25,32 @@ from rosterflow.session import work_path
 from rosterflow.sources.tables import read_table
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is by a language model of six sevenths of them."""
+    docs = read_table(spark, tables, "documents")
+    scored = score_texts(docs, ~F.coalesce(held_out(7, 2), F.lit(False)))
+    return scored.select("doc_id", F.coalesce(held_out(7, 2), F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    found = identify_languages(read_table(spark, tables, "documents"), ~held_out(4, 2))
+    return found.select("doc_id", F.coalesce(held_out(4, 2), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """A quality score for each document, learned from the labels of two thirds of them."""
+    found = score_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), ~held_out(3, 1))
+    return found.select("doc_id", F.coalesce(held_out(3, 1), F.lit(False)).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and how much of them."""
     found = benchmark_overlap(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))

@@ -112,8 +112,8 @@ def learn_languages(docs: DataFrame, may_learn: Column, sample: int = SAMPLE) ->
     return LanguageModel.fit([r.text for r in rows], [str(r.lang) for r in rows]) if rows else None
 
 
-def identify_languages(docs: DataFrame, may_learn: Column, sample: int = SAMPLE) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every whole text.
+def identify_languages(docs: DataFrame, may_learn: Column, sample: int = SAMPLE, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, ``lang_pred`` and ``score`` (0 to 1) for every whole text.
 
     Learns from ``text`` and ``lang`` of the rows where ``may_learn`` holds, and
     judges by the text alone. A text that is NULL or has no letter gets ``und``
@@ -133,8 +133,9 @@ def identify_languages(docs: DataFrame, may_learn: Column, sample: int = SAMPLE)
             if model:
                 best, score = model.predict(data, offsets)
             best, score = np.where(spoken, best, -1), np.where(spoken, score, 0.0)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)],
-                                             ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(c) for c in keep), pa.array(names[best], pa.string()), pa.array(score)],
+                [*keep, "lang_pred", "score"])
 
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-            .mapInArrow(run, typed(docs, "doc_id") + ", lang_pred string, score double"))
+    return (docs.select(*(c for c in keep if c != "text"), F.col("text").cast("string").alias("text"))
+            .mapInArrow(run, typed(docs, *keep) + ", lang_pred string, score double"))

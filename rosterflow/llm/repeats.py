@@ -202,10 +202,10 @@ def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
     return settled.union(compared)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Texts without the bytes that repeat an earlier string of ``length`` bytes.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (begin and end of
+    Returns the columns ``keep``, ``n_bytes``, ``n_removed``, ``spans`` (begin and end of
     each removed stretch, in bytes) and ``kept`` (the remaining bytes, which can
     break a character). Earlier means a smaller ``doc_id``, or an earlier start
     in the same document; strings don't reach over documents. Repeated rows
@@ -215,7 +215,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     last = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text), 2)
-    keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), last).alias("place"), F.hash(text).alias("tag"),
+    keyed = docs.select(*keep, F.coalesce(F.col("doc_id").cast("long"), last).alias("place"), F.hash(text).alias("tag"),
                         text.alias("text"))
     spans = (repeated_spans(keyed, length).groupBy("place", "tag")
              .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
@@ -243,12 +243,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             size = np.diff(offsets)
             left = np.concatenate(([0], np.cumsum(size - removed)))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(size), pa.array(removed),
+                [*(rows.column(c) for c in keep), pa.array(size), pa.array(removed),
                  list_column(np.searchsorted(owner, np.arange(len(rows) + 1)), pa.StructArray.from_arrays(
                      [pa.array((low - shift).astype(np.int32)), pa.array((high - shift).astype(np.int32))], ["begin", "end"])),
                  pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(left.astype(np.int32).tobytes()),
                                                                pa.py_buffer(kept.tobytes())])],
-                ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
+                [*keep, "n_bytes", "n_removed", "spans", "kept"])
 
     return keyed.join(spans, ["place", "tag"], "left").mapInArrow(
-        cut, typed(docs, "doc_id") + ", n_bytes long, n_removed long, spans array<struct<begin: int, end: int>>, kept binary")
+        cut, typed(docs, *keep) + ", n_bytes long, n_removed long, spans array<struct<begin: int, end: int>>, kept binary")
