@@ -260,7 +260,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
             text = pc.replace_substring(pc.fill_null(batch.column("text").cast(pa.large_string()), ""), SPACE, " ")
             text = pc.binary_join_element_wise(nothing, text, space)
             batch = pa.RecordBatch.from_arrays([batch.column("doc_id"), text], ["doc_id", "text"])
-            for rows, data, offsets in text_chunks([batch], size=4 << 20):
+            for rows, data, offsets in text_chunks([batch], size=2 << 20):
                 before = np.concatenate(([0], data[:-1]))
                 start = ((data == 32) & (before != 32)) | fresh[data]
                 start[offsets[:-1]] = True
