@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.spans import SpanCodes
-from rosterflow.llm.texts import gather, list_column, text_chunks, typed
+from rosterflow.llm.texts import gather, list_column, row_groups, text_chunks, typed
 
 SPACE = "▁"
 #: Stretches of more characters, and those with several spaces, are merged one pair at a time.
@@ -256,11 +256,16 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         fresh = np.zeros(256, bool)
         inside = {c for p in pieces.ids for c in p[1:]}
         fresh[[b for b in range(128) if chr(b) not in inside and b != 32]] = True
-        for batch in batches:
+
+        def spaced(batch):
             text = pc.replace_substring(pc.fill_null(batch.column("text").cast(pa.large_string()), ""), SPACE, " ")
-            text = pc.binary_join_element_wise(nothing, text, space)
-            batch = pa.RecordBatch.from_arrays([batch.column("doc_id"), text], ["doc_id", "text"])
-            for rows, data, offsets in text_chunks([batch], size=2 << 20):
+            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.binary_join_element_wise(nothing, text, space)],
+                                              ["doc_id", "text"])
+
+        for batch in batches:
+            # Copies of texts are made for a few rows at a time.
+            parts = (batch.slice(i, 200) for i in range(0, batch.num_rows, 200))
+            for rows, data, offsets in text_chunks(spaced(p) for p in parts):
                 before = np.concatenate(([0], data[:-1]))
                 start = ((data == 32) & (before != 32)) | fresh[data]
                 start[offsets[:-1]] = True
@@ -297,12 +302,12 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         first = np.cumsum(size) - size
         for batch in batches:
             tokens = batch.column("tokens")
-            for i in range(0, len(tokens), 1000):
-                part = tokens.slice(i, 1000)
+            length = np.nan_to_num(tokens.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+            for i, j in row_groups(np.concatenate(([0], np.cumsum(length))), 1 << 17):
+                part = tokens.slice(i, j - i)
                 ids = part.flatten().to_numpy()
                 data = gather(flat, first[ids], size[ids])
-                count = np.nan_to_num(part.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-                ends = np.concatenate(([0], np.cumsum(size[ids])))[np.concatenate(([0], np.cumsum(count)))]
+                ends = np.concatenate(([0], np.cumsum(size[ids])))[np.concatenate(([0], np.cumsum(length[i:j])))]
                 # The space that encoding put in front goes again.
                 full = ends[:-1] < ends[1:]
                 front = ends[:-1][full]
@@ -318,6 +323,6 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
                 except pa.ArrowInvalid:  # bytes that make no character
                     text = pa.array([library.decode(t or []) for t in part.to_pylist()], pa.large_string())
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(i, 1000) for c in batch.columns), text.cast(pa.string())], [*batch.schema.names, "text"])
+                    [*(c.slice(i, j - i) for c in batch.columns), text.cast(pa.string())], [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(run, typed(encoded, *encoded.columns) + ", text string")

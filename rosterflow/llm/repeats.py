@@ -148,7 +148,7 @@ def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
         settle, "anchor long, place long, tag int, begin int, windows int, again boolean"))
 
     def cut(batches):
-        for batch, data, offsets in text_chunks(batches, size=8 * GROUP_BYTES):
+        for batch, data, offsets in text_chunks(batches, size=GROUP_BYTES):
             wanted = batch.column("wanted")
             doc = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
             fields = wanted.flatten()

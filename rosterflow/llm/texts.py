@@ -46,6 +46,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def row_groups(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """First and last row of runs of whole rows that hold about ``size`` elements; a larger row stands alone."""
+    first, n = 0, len(offsets) - 1
+    while first < n:
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
+        last = min(max(last, first + 1), n)
+        yield first, last
+        first = last
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
                 size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of whole rows with about ``size`` bytes of text: (rows, bytes, offsets)."""
@@ -53,13 +63,9 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
         if not batch.num_rows:
             continue
         data, offsets = text_bytes(batch.column(column))
-        first = 0
-        while first < batch.num_rows:
-            last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-            last = min(max(last, first + 1), batch.num_rows)
+        for first, last in row_groups(offsets, size):
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
-            first = last
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray,

@@ -179,7 +179,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         name, tokens = f"tokens-{part:06d}-{uuid.uuid4().hex}.zst", 0
         with store.open_output_stream(f"{path}/{name}", compression=None) as file:
             writer = TokenFileWriter(file, 2 if max(len(tokenizer.size), end_id) <= 1 << 16 else 4)
-            for rows, data, offsets in text_chunks(batches, size=4 << 20):
+            for rows, data, offsets in text_chunks(batches, size=1 << 20):
                 ids, at = tokenizer(data, offsets)
                 for doc_id, i, j in zip(rows.column("doc_id").to_pylist(), at[:-1].tolist(), at[1:].tolist()):
                     writer.add(doc_id, np.append(ids[i:j], end_id))
