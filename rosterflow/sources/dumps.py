@@ -27,11 +27,11 @@ def load_json_dump(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
     Both shapes may sit in the same folder; ``source_path`` names each
     row's file. Each file is parsed whole (a JSON array cannot be split),
-    and files are spread over tasks.
+    and files are spread over tasks. A damaged file stops the load and is named.
     """
     text = _as_text(schema)
     wrapped = T.StructType(text.fields + [T.StructField("snapshot", T.ArrayType(text))])
-    raw = spark.read.schema(wrapped).option("multiLine", True).json(path).withColumn(
+    raw = spark.read.schema(wrapped).option("multiLine", True).option("mode", "FAILFAST").json(path).withColumn(
         "source_path", F.input_file_name())
     bare = raw.where(F.col("snapshot").isNull()).select("source_path", *_typed(raw, schema))
     inner = raw.where(F.col("snapshot").isNotNull()).select(

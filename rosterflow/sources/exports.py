@@ -75,6 +75,7 @@ def _rows_to_records(rows: Iterator[tuple[int, list[str | None]]], columns: Sequ
 def csv_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """CSV records numbered from 1 (the header); quoted line breaks stay in the cell."""
     text = content.decode("utf-8-sig")
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))  # a cell may be as long as its file
     for n, record in enumerate(csv.reader(io.StringIO(text, newline="")), start=1):
         yield n, record
 

@@ -144,3 +144,20 @@ def test_file_manifest_checksums(spark, tmp_path):
     (tmp_path / "m" / "sub" / "f.bin").write_bytes(b"hello")
     rows = file_manifest(spark, str(tmp_path / "m"), "source").collect()
     assert [(r.path, r.md5, r.size) for r in rows] == [("sub/f.bin", hashlib.md5(b"hello").hexdigest(), 5)]
+
+
+def test_a_cell_of_any_length_is_read():
+    from rosterflow.sources.exports import csv_rows
+
+    assert list(csv_rows(b"h\n" + b"x" * 200_000)) == [(1, ["h"]), (2, ["x" * 200_000])]
+
+
+def test_a_truncated_dump_stops_the_load(spark, tmp_path):
+    import pytest
+    from pyspark.sql import types as T
+
+    from rosterflow.sources.dumps import load_json_dump
+
+    (tmp_path / "cut.json").write_text('[{"id": "a"}, {"id": ')
+    with pytest.raises(Exception, match="cut.json"):
+        load_json_dump(spark, str(tmp_path), T.StructType([T.StructField("id", T.StringType())])).collect()
