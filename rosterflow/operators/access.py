@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.identity import lookup
-from rosterflow.operators.ranking import bounded_broadcast
 from rosterflow.schemas import ROLE_LEVELS, ROLES, SENSITIVITY_LEVELS
 
 MAX_LEVEL = max(ROLE_LEVELS.values())
@@ -25,11 +24,10 @@ def role_level(role: Column) -> Column:
     return lookup(role, ROLE_LEVELS).cast("int")
 
 
-def viewers(profiles: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Accounts with a known role and their level, broadcast when provably small."""
-    v = profiles.select(F.col("id").alias("viewer_id"), "role", F.col("org").alias("viewer_org"),
-                        role_level(F.col("role")).alias("level")).where(F.col("level").isNotNull())
-    return bounded_broadcast(v, max_rows)
+def viewers(profiles: DataFrame) -> DataFrame:
+    """Accounts with a known role and their level."""
+    return profiles.select(F.col("id").alias("viewer_id"), "role", F.col("org").alias("viewer_org"),
+                           role_level(F.col("role")).alias("level")).where(F.col("level").isNotNull())
 
 
 def _seen_by_levels(rows: DataFrame, limit: Column) -> DataFrame:
@@ -116,14 +114,16 @@ def visits_report(visits: DataFrame, households: DataFrame, profiles: DataFrame,
 def recent_visits(visits: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     """Each viewer's k newest visible visits.
 
-    ``row_number() <= k`` lets Spark keep only the top k per viewer in each
-    partition before the shuffle, so a viewer who sees everything costs k
-    rows per partition, not all visits.
+    Viewers of one permission level see the same visits, so visits are
+    ranked once per level and only k of each level meet the viewers.
+    ``row_number() <= k`` lets Spark keep k rows per level in each partition
+    before the shuffle.
     """
-    seen = visible_visits(visits.select("id", "visit_date", "created_at", "permission_level",
-                                        "sensitivity", "private_to_bishop"), profiles)
-    w = Window.partitionBy("viewer_id").orderBy(F.desc("visit_date"), F.desc("created_at"), F.desc("id"))
-    return seen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    seen = _seen_by_levels(visits.select("id", "visit_date", "created_at", "permission_level",
+                                         "sensitivity", "private_to_bishop"), visit_limit())
+    w = Window.partitionBy("level").orderBy(F.desc("visit_date"), F.desc("created_at"), F.desc("id"))
+    newest = seen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return newest.join(viewers(profiles), "level").select(
         "viewer_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("visit_id"), "visit_date")
 
 
@@ -171,30 +171,31 @@ def list_users(profiles: DataFrame, viewer_id: str) -> DataFrame:
                         "created_at").orderBy(F.desc("created_at"), "id")
 
 
-# Write policies: which roles may run each command on each table. Tables
-# open to any account list every role; tables or commands absent here are
-# denied.
-ANY_ACCOUNT = tuple(ROLES)
+# Write policies: who may run each command on each table. Either the roles
+# listed, or every account with a profile whatever its role, or every
+# signed-in account. Tables or commands absent here are denied.
+ANY_ACCOUNT = ("any account",)
+ANY_PROFILE = ("any profile",)
 FRIEND_MANAGERS = ("bishop", "bishopric", "exec_sec", "ward_clerk")
 WRITE_POLICIES = {
     ("bishop_notes", "INSERT"): ("bishop",),
     ("bishop_notes", "UPDATE"): ("bishop",),
     ("bishop_notes", "DELETE"): ("bishop",),
     ("leadership_notes", "INSERT"): ("bishop", "rs_president", "eq_president"),
-    ("calling_assignments", "INSERT"): ANY_ACCOUNT,
-    ("calling_assignments", "UPDATE"): ANY_ACCOUNT,
-    ("calling_assignments", "DELETE"): ANY_ACCOUNT,
-    ("callings", "INSERT"): ANY_ACCOUNT,
-    ("callings", "UPDATE"): ANY_ACCOUNT,
+    ("calling_assignments", "INSERT"): ANY_PROFILE,
+    ("calling_assignments", "UPDATE"): ANY_PROFILE,
+    ("calling_assignments", "DELETE"): ANY_PROFILE,
+    ("callings", "INSERT"): ANY_PROFILE,
+    ("callings", "UPDATE"): ANY_PROFILE,
     ("households", "INSERT"): ANY_ACCOUNT,
     ("households", "UPDATE"): ANY_ACCOUNT,
-    ("contact_changes", "INSERT"): ANY_ACCOUNT,
-    ("contact_changes", "UPDATE"): ANY_ACCOUNT,
+    ("contact_changes", "INSERT"): ANY_PROFILE,
+    ("contact_changes", "UPDATE"): ANY_PROFILE,
     ("members", "INSERT"): ANY_ACCOUNT,
     ("members", "UPDATE"): ANY_ACCOUNT,
-    ("ministering_assignments", "INSERT"): ANY_ACCOUNT,
-    ("ministering_assignments", "UPDATE"): ANY_ACCOUNT,
-    ("ministering_assignments", "DELETE"): ANY_ACCOUNT,
+    ("ministering_assignments", "INSERT"): ANY_PROFILE,
+    ("ministering_assignments", "UPDATE"): ANY_PROFILE,
+    ("ministering_assignments", "DELETE"): ANY_PROFILE,
     ("profiles", "UPDATE"): ANY_ACCOUNT,
     ("tasks", "INSERT"): ANY_ACCOUNT,
     ("visits", "INSERT"): ANY_ACCOUNT,
@@ -205,25 +206,32 @@ WRITE_POLICIES = {
 
 
 def policy_table(spark, policies: dict = WRITE_POLICIES) -> DataFrame:
-    rows = [(t, c, r) for (t, c), roles in policies.items() for r in roles]
-    return spark.createDataFrame(rows, "table_name string, command string, role string")
+    rows = [(t, c, list(allowed)) for (t, c), allowed in policies.items()]
+    return spark.createDataFrame(rows, "table_name string, command string, allowed array<string>")
 
 
-def authorize_changes(changes: DataFrame, profiles: DataFrame, policies: DataFrame | None = None) -> DataFrame:
+def authorize_changes(changes: DataFrame, profiles: DataFrame, accounts: DataFrame | None = None,
+                      policies: DataFrame | None = None) -> DataFrame:
     """Label each write ``allowed`` or ``denied`` with the reason.
 
     ``changes`` has change_id, table_name, command, actor_id and, for
-    profile updates, row_id. An actor needs a profile with a role the
-    policy lists; a profile may only update its own row. No policy means
-    denied.
+    profile updates, row_id. ``accounts`` are the signed-in people, by
+    default those with a profile. A policy lists roles or is open to every
+    profile or account; a profile may only update its own row. No policy
+    means denied.
     """
     policies = policies if policies is not None else policy_table(changes.sparkSession)
-    actors = profiles.select(F.col("id").alias("actor_id"), "role")
-    c = changes.join(actors, "actor_id", "left").join(
-        F.broadcast(policies.withColumn("_p", F.lit(True))), ["table_name", "command", "role"], "left")
-    own_row = (F.col("table_name") != "profiles") | (F.col("row_id") == F.col("actor_id"))
-    reason = (F.when(F.col("role").isNull(), F.lit("no role"))
-              .when(F.col("_p").isNull(), F.lit("no policy"))
+    people = profiles.select("id", "role", F.lit(True).alias("_profile"))
+    actors = (profiles if accounts is None else accounts).select("id").join(people, "id", "left").select(
+        F.col("id").alias("actor_id"), "role", "_profile", F.lit(True).alias("_account"))
+    c = changes.drop("role").join(actors, "actor_id", "left").join(F.broadcast(policies), ["table_name", "command"], "left")
+    open_to = F.array_contains("allowed", F.lit(ANY_ACCOUNT[0])) | (
+        F.col("_profile").isNotNull() & F.array_contains("allowed", F.lit(ANY_PROFILE[0])))
+    permitted = open_to | F.coalesce(F.array_contains("allowed", F.col("role")), F.lit(False))
+    own_row = (F.col("table_name") != "profiles") | F.col("row_id").eqNullSafe(F.col("actor_id"))
+    reason = (F.when(F.col("_account").isNull(), F.lit("no account"))
+              .when(F.col("allowed").isNull(), F.lit("no policy"))
+              .when(~permitted, F.lit("role not permitted"))
               .when(~own_row, F.lit("not own row")))
     return c.select("change_id", "table_name", "command", "actor_id", "role",
                     F.when(reason.isNull(), F.lit("allowed")).otherwise(F.lit("denied")).alias("decision"),
@@ -233,11 +241,11 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame, policies: DataFra
 def apply_role_changes(profiles: DataFrame, changes: DataFrame, viewer_id: str) -> tuple[DataFrame, DataFrame]:
     """Apply role updates and deletions made by a bishop.
 
-    ``changes`` has change_id, profile_id, action ('update' or 'delete'),
+    ``changes`` has change_id, at, profile_id, action ('update' or 'delete'),
     role and full_name. Returns (next profiles, decisions). Only a bishop
     may change roles; roles must be one of the eight; a NULL name keeps the
     old one; nobody deletes their own account; the latest change per
-    profile (by change_id) wins.
+    profile (by time, then change_id) wins.
     """
     viewer_role = profiles.where(F.col("id") == viewer_id).agg(F.max("role")).scalar()
     c = changes.withColumn("_viewer_role", viewer_role)
@@ -254,8 +262,8 @@ def apply_role_changes(profiles: DataFrame, changes: DataFrame, viewer_id: str)
                          F.when(reason.isNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("outcome"),
                          reason.alias("reason"))
     ok = decisions.where(F.col("outcome") == "applied").join(
-        changes.select("change_id", F.col("full_name").alias("_name")), "change_id")
-    latest = ok.groupBy("profile_id").agg(F.max(F.struct("change_id", "action", "role", "_name")).alias("w"))
+        changes.select("change_id", "at", F.col("full_name").alias("_name")), "change_id")
+    latest = ok.groupBy("profile_id").agg(F.max(F.struct("at", "change_id", "action", "role", "_name")).alias("w"))
     p = profiles.join(latest, profiles.id == latest.profile_id, "left")
     hit_update = F.col("w.action") == "update"
     nxt = p.where(~F.coalesce(F.col("w.action") == "delete", F.lit(False))).select(

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.identity import stable_id
+from rosterflow.functions.identity import display_name, stable_id
 from rosterflow.operators.match import is_friend
 from rosterflow.operators.merge import contact_field_value
 from rosterflow.operators.ranking import with_previous
@@ -162,27 +162,36 @@ def promote_friends(members: DataFrame, households: DataFrame, as_of: datetime
     return promo, households.unionByName(new_hh.select(*HOUSEHOLD_COLUMNS)), next_members
 
 
+FRIEND_DETAILS = ["preferred_name", "individual_phone", "individual_email", "gender", "notes"]
+
+
 def add_friends(members: DataFrame, households: DataFrame, friends: DataFrame, as_of: datetime
                 ) -> tuple[DataFrame, DataFrame]:
     """Add locally known people as Friends.
 
     ``friends`` has request_id, full_name, household_id (optional) and the
-    address columns. A Friend joining a household takes no address of their
-    own; a request naming an unknown household is rejected. Ids are hashed
-    from the request id. Returns (next members, decisions).
+    address columns; other columns of ``members`` are taken over. A request
+    delivered twice counts once. A Friend joining a household takes no
+    address of their own; a request without a name or naming an unknown
+    household is rejected. Ids are hashed from the request id. Returns
+    (next members, decisions).
     """
     known = households.select(F.col("id").alias("household_id"), F.lit(True).alias("_hh"))
-    r = friends.join(known, "household_id", "left")
-    ok = F.col("household_id").isNull() | F.col("_hh").isNotNull()
+    r = friends.dropDuplicates(["request_id"]).join(known, "household_id", "left")
+    reason = F.when(F.trim(F.coalesce("full_name", F.lit(""))) == "", F.lit("no name")).when(
+        F.col("household_id").isNotNull() & F.col("_hh").isNull(), F.lit("unknown household"))
     decisions = r.select("request_id", "full_name", "household_id",
-                         F.when(ok, F.lit("added")).otherwise(F.lit("rejected")).alias("outcome"),
-                         stable_id(F.lit("friend"), F.col("request_id")).alias("member_id"))
-    added = r.where(ok)
+                         F.when(reason.isNull(), F.lit("added")).otherwise(F.lit("rejected")).alias("outcome"),
+                         reason.alias("reason"),
+                         F.when(reason.isNull(), stable_id(F.lit("friend"), F.col("request_id"))).alias("member_id"))
+    added = r.where(reason.isNull())
     attached = F.col("household_id").isNotNull()
     values = {
         "id": stable_id(F.lit("friend"), F.col("request_id")),
         "household_id": F.col("household_id"),
-        "full_name": F.col("full_name"),
+        **{c: F.nullif(F.col(c), F.lit("")) for c in friends.columns if c in FRIEND_DETAILS},
+        "full_name": display_name(F.col("preferred_name"), F.col("full_name"))
+        if "preferred_name" in friends.columns else F.col("full_name"),
         "original_full_name": F.col("full_name"),
         **{c: F.when(attached, F.lit(None)).otherwise(F.col(c)) for c in ("address", "city", "state", "zip")},
         "is_non_member": F.lit(True),
@@ -201,12 +210,13 @@ def apply_note_edits(notes: DataFrame, edits: DataFrame) -> tuple[DataFrame, Dat
 
     ``notes`` has id and notes; ``edits`` has edit_id, id, html and at. An
     empty paragraph is stored as empty text. Edits apply in (at, edit_id)
-    order per note; an edit equal to the value before it is dropped.
+    order per note; an edit equal to the value before it is dropped, as is
+    one of an unknown note.
     Returns (next notes, kept edits).
     """
     e = edits.withColumn("text", F.when(F.col("html").rlike(EMPTY_PARAGRAPH), F.lit("")).otherwise(F.col("html")))
     stored = notes.select(F.col("id"), F.col("notes").alias("_stored"))
-    e = e.join(stored, "id", "left")
+    e = e.join(stored, "id")
     e = with_previous(e, ["id"], ["at", "edit_id"], "text", "_prev")
     e = e.withColumn("before", F.when(F.col("_has_prev"), F.col("_prev")).otherwise(F.col("_stored")))
     kept = e.where(~F.col("text").eqNullSafe(F.col("before"))).select("edit_id", "id", "before", "text", "at")

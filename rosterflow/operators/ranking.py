@@ -45,9 +45,3 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str,
     for k in keys:
         same = same & F.col(f"_pk_{k}").eqNullSafe(F.col(k))
     return j.select(*df.columns, F.when(same, F.col(name)).alias(name), same.alias("_has_prev"))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise let AQE choose."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

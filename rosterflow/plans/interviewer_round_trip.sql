@@ -1,6 +1,6 @@
--- Interviewer selection per assignment and its re-encoding; a rejected selection keeps the stored columns.
+-- Interviewer selection per assignment and its re-encoding; a rejected selection sets neither column.
 WITH s AS (
-  SELECT id, interview_assigned_to AS stored_to, interview_assigned_group AS stored_group,
+  SELECT id,
     CASE WHEN interview_assigned_group = 'bishopric' THEN 'bishopric'
          WHEN interview_assigned_to IS NOT NULL THEN interview_assigned_to ELSE '' END AS selection
   FROM calling_assignments
@@ -11,6 +11,6 @@ v AS (
   FROM s
 )
 SELECT id, selection,
-  CASE WHEN NOT ok THEN stored_to WHEN selection IN ('bishopric', '', 'none') THEN NULL ELSE selection END AS interview_assigned_to,
-  CASE WHEN NOT ok THEN stored_group WHEN selection = 'bishopric' THEN 'bishopric' END AS interview_assigned_group
+  CASE WHEN NOT ok OR selection IN ('bishopric', '', 'none') THEN NULL ELSE selection END AS interview_assigned_to,
+  CASE WHEN selection = 'bishopric' THEN 'bishopric' END AS interview_assigned_group
 FROM v

@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators import access, callings, edits, maps, quality, reports
+from rosterflow.operators import access, callings, edits, maps, quality, reports, review
 from rosterflow.schemas import ASSIGNMENT_STATUSES
 from rosterflow.session import work_path
 from rosterflow.sources.mirror import mirror_action_counts, plan_mirror
@@ -189,9 +189,13 @@ def follow_up_task_inserts(spark: SparkSession, root: str) -> DataFrame:
     return callings.follow_up_tasks(t["visits"], t["tasks"])
 
 
-def friend_promotions(spark: SparkSession, root: str, as_of: datetime = REVIEW_TIME) -> DataFrame:
+def friend_promotions(spark: SparkSession, root: str, as_of: datetime = REVIEW_TIME, out: str | None = None) -> DataFrame:
+    """Write households and members with the Friends' own households below ``out``; returns the promotions."""
+    out = out or work_path(spark, "friends")
     t = Tables(spark, root)
-    promo, _, _ = edits.promote_friends(t["members"], t["households"], as_of)
+    promo, households, members = edits.promote_friends(t["members"], t["households"], as_of)
+    households.write.parquet(f"{out}/households")
+    members.write.parquet(f"{out}/members")
     return promo
 
 
@@ -208,11 +212,25 @@ def next_assignments(spark: SparkSession, root: str) -> DataFrame:
     return nxt
 
 
-def interviewer_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    encoded, _ = callings.encode_interviewers(Tables(spark, root)["calling_assignments"])
+def interviewer_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write rejected selections below ``out``; returns every assignment's selection and columns."""
+    out = out or work_path(spark, "interviewers")
+    encoded, rejected = callings.encode_interviewers(Tables(spark, root)["calling_assignments"])
+    rejected.write.parquet(f"{out}/rejected_selections")
     return encoded
 
 
+def calling_history(spark: SparkSession, root: str) -> DataFrame:
+    """Current and past callings of every stored member."""
+    t = Tables(spark, root)
+    return callings.member_calling_history(t["calling_assignments"], t["callings"], t["members"])
+
+
+def probable_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of stored people who are probably one person."""
+    return review.duplicate_members(Tables(spark, root)["members"])
+
+
 def interviewer_names(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return callings.resolve_interviewers(t["calling_assignments"], t["profiles"])
@@ -244,13 +262,18 @@ def calling_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return callings.reconcile_callings(t["calling_assignments"], t["callings"], t["members"])
 
 
-def mirror_plan(spark: SparkSession, root: str) -> DataFrame:
-    return plan_mirror(Tables(spark, root)["mirror_files"])
+def mirror_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the plan and its files per action below ``out``; returns the plan."""
+    out = out or work_path(spark, "mirror")
+    plan_mirror(Tables(spark, root)["mirror_files"]).write.parquet(f"{out}/files")
+    plan = spark.read.parquet(f"{out}/files")
+    mirror_action_counts(plan).write.parquet(f"{out}/counts")
+    return plan
 
 
 def mirror_counts(spark: SparkSession, root: str) -> DataFrame:
     """Files to create, update and skip when mirroring the backup folder."""
-    return mirror_action_counts(mirror_plan(spark, root))
+    return mirror_action_counts(plan_mirror(Tables(spark, root)["mirror_files"]))
 
 
 def backup_tables(spark: SparkSession, root: str, out: str | None = None,

@@ -94,8 +94,12 @@ class SyncPlan:
 
     @cached_property
     def renames(self) -> DataFrame:
+        # A household whose name is already stored isn't a rename; without
+        # those, few records are left to pair with stored members.
+        unnamed = self.classified.join(self.inputs.households.select("household_name"), "household_name", "left_anti")
+        overlap = hh_ops.household_overlap(unnamed, self.inputs.members, self.inputs.households)
         return self._keep(hh_ops.detect_household_renames(
-            self.overlap, self.inputs.households, self.incoming_households,
+            overlap, self.inputs.households, self.incoming_households,
             self.min_overlap, self.protect_present_names))
 
     @cached_property

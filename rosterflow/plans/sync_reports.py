@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.identity import blank, display_name, fingerprint
-from rosterflow.operators import merge
+from rosterflow.operators import merge, review
 from rosterflow.operators.households import household_rosters
 from rosterflow.operators.match import key_index, stored_fingerprints
 from rosterflow.operators.normalize import (
@@ -113,8 +113,11 @@ def renamed_households_table(spark: SparkSession, root: str, pull_at: datetime |
 
 
 def upserted_households_table(spark: SparkSession, root: str, pull_at: datetime | None = None,
-                              as_of: datetime | None = None) -> DataFrame:
-    return plan_for(spark, root, pull_at, as_of).upserted_households.select(*HOUSEHOLD_COLUMNS)
+                              as_of: datetime | None = None, out: str | None = None) -> DataFrame:
+    """Write the next households version below ``out`` and return it."""
+    out = out or work_path(spark, "households")
+    plan_for(spark, root, pull_at, as_of).upserted_households.select(*HOUSEHOLD_COLUMNS).write.parquet(f"{out}/households")
+    return spark.read.parquet(f"{out}/households")
 
 
 def changed_members_table(spark: SparkSession, root: str, pull_at: datetime | None = None,
@@ -209,3 +212,24 @@ def display_names(spark: SparkSession, root: str) -> DataFrame:
     original = F.when(blank(F.col("original_full_name")), F.col("full_name")).otherwise(F.col("original_full_name"))
     return m.select("id", display_name(F.col("preferred_name"), original).alias("full_name"),
                     original.alias("original_full_name"))
+
+
+def lost_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of all pulls whose content the import would drop."""
+    return review.import_losses(Tables(spark, root)["export_rows"])
+
+
+def pull_conflicts(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
+    """Records of a pull whose stored member went to another record."""
+    return review.sync_conflicts(plan_for(spark, root, pull_at, persist=False).classified)
+
+
+def pull_field_changes(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
+    """Every stored value that a pull would change, old beside new."""
+    p = plan_for(spark, root, pull_at, persist=False)
+    return review.field_changes(p.classified, p.inputs.members, p.inputs.households)
+
+
+def record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's unchanged stretches over all pulls."""
+    return review.roster_history(Tables(spark, root)["export_rows"])

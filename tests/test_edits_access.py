@@ -145,3 +145,22 @@ def test_search_filters(spark):
     assert [r.id for r in search_members(m, None, callings=["Organist"]).collect()] == ["a"]
     labels = spark.createDataFrame([("Less-Active",), ("Nope",)], "label string")
     assert [r.lcr_status for r in status_keys(labels).collect()] == ["less_active", None]
+
+
+def test_write_policies(spark):
+    people = spark.createDataFrame([("b", "bishop"), ("p", "rs_president"), ("l", "leadership"), ("n", None)], "id string, role string")
+    accounts = spark.createDataFrame([(i,) for i in "bplnx"], "id string")
+    expected = [
+        ("b", "bishop_notes", "INSERT", None, None), ("p", "bishop_notes", "INSERT", None, "role not permitted"),
+        ("p", "leadership_notes", "INSERT", None, None), ("n", "leadership_notes", "INSERT", None, "role not permitted"),
+        ("l", "callings", "INSERT", None, None), ("n", "calling_assignments", "DELETE", None, None),
+        ("x", "callings", "INSERT", None, "role not permitted"), ("x", "tasks", "INSERT", None, None),
+        ("b", "tasks", "DELETE", None, "no policy"), ("b", "settings", "UPDATE", None, "no policy"),
+        ("n", "profiles", "UPDATE", "n", None), ("b", "profiles", "UPDATE", "n", "not own row"),
+        ("b", "profiles", "UPDATE", None, "not own row"), ("stranger", "tasks", "INSERT", None, "no account"),
+        (None, "tasks", "INSERT", None, "no account"),
+    ]
+    writes = spark.createDataFrame([(str(i), *e[:4]) for i, e in enumerate(expected)],
+                                   "change_id string, actor_id string, table_name string, command string, row_id string")
+    got = {int(r.change_id): (r.decision, r.reason) for r in access.authorize_changes(writes, people, accounts).collect()}
+    assert got == {i: ("denied" if e[4] else "allowed", e[4]) for i, e in enumerate(expected)}

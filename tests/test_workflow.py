@@ -90,7 +90,7 @@ def test_interviewer_encoding(spark):
     enc, rej = callings.encode_interviewers(a)
     got = {r.id: (r.selection, r.interview_assigned_to, r.interview_assigned_group) for r in enc.collect()}
     assert got == {"g": ("bishopric", None, "bishopric"), "p": (PROFILE_UUID, PROFILE_UUID, None),
-                   "n": ("", None, None), "case": ("", None, None), "bad": ("someone", "someone", None)}
+                   "n": ("", None, None), "case": ("", None, None), "bad": ("someone", None, None)}
     assert [(r.id, r.selection) for r in rej.collect()] == [("bad", "someone")]
     shown = {r.id: r.interviewer_display for r in callings.resolve_interviewers(a, profiles(spark)).collect()}
     assert shown == {"g": "Bishopric", "p": "Person Q", "n": None, "bad": None, "case": None}
@@ -174,3 +174,42 @@ def test_chunked_fold_matches_plain_fold(spark):
         _, timeline, _ = callings.apply_calling_events(a, e, profiles(spark), chunk_size=size, fanout=fanout)
         got = {(r.assignment_id, r.seq, r.from_status, r.to_status, r.outcome) for r in timeline.collect()}
         assert got == want, size
+
+
+def test_events_in_two_batches_give_the_result_of_one(spark):
+    a = assignments(spark, [{"id": "a1", "calling_id": "c1", "status": "Discussing"},
+                            {"id": "a2", "calling_id": "c1", "status": "Discussing"},
+                            {"id": "a3", "calling_id": "c1", "status": "Active", "member_id": "m3"}])
+    day = [T0 + timedelta(days=i) for i in range(9)]
+    events = [
+        ("a1", 1, "propose", "bish", day[0], "m1", "good fit"), ("a1", 2, "advance", "bish", day[1], None, None),
+        ("a1", 3, "hold", "bish", day[2], None, None), ("a1", 4, "resume", "bish", day[3], None, None),
+        ("a2", 1, "propose", "bish", day[0], "m2", "maybe"), ("a2", 3, "hold", "bish", day[2], None, None),
+        ("a2", 4, "resume", "bish", day[3], None, None), ("a2", 5, "revert_to_discussing", "bish", day[4], None, None),
+        ("a3", 4, "release_now", "bish", day[5], None, None),
+    ]
+
+    def apply(stored, batch):
+        return callings.apply_calling_events(stored, spark.createDataFrame(batch, E_SCHEMA), profiles(spark))[0]
+
+    once = {r.id: r for r in apply(a, events).collect()}
+    twice = apply(apply(a, [e for e in events if e[1] <= 3]), [e for e in events if e[1] > 3])
+    assert {r.id: r for r in twice.collect()} == once
+    assert (once["a1"].status, once["a1"].proposed_date, once["a1"].proposed_notes) == ("Approved", day[0].date(), "good fit")
+    assert (once["a2"].status, once["a2"].proposed_date, once["a2"].proposed_notes) == ("Discussing", None, None)
+    assert (once["a3"].status, once["a3"].released_by) == ("Released", "bish")
+
+
+def test_proposed_replacements_leave_the_holder(spark):
+    a = assignments(spark, [{"id": "a1", "calling_id": "c1", "status": "Active", "member_id": "gone"},
+                            {"id": "a2", "calling_id": "c2", "status": "Proposed", "member_id": "m1"}])
+    m = spark.createDataFrame([("m1", "h1", "One"), ("m2", None, "Two")], "id string, household_id string, full_name string")
+    late = datetime(2026, 9, 1, 23, 30, tzinfo=timezone.utc)
+    requests = spark.createDataFrame([
+        ("a1", 2, "propose", "bish", T0, "m1", "second"), ("a1", 1, "propose", "bish", late, "m1", "first"),
+        ("a1", 3, "propose", "bish", T0, "m2", None), ("a1", 4, "propose", "bish", T0, "nobody", None),
+        ("a2", 1, "propose", "bish", T0, "m2", None), ("zz", 1, "propose", "bish", T0, "m2", None)], E_SCHEMA)
+    rows = {r.member_id: r for r in callings.propose_replacements(a, m, requests).collect()}
+    assert set(rows) == {"m1", "m2"} and rows["m1"].id != rows["m2"].id
+    assert (rows["m1"].proposed_notes, rows["m1"].proposed_date, rows["m1"].household_id) == ("first", late.date(), "h1")
+    assert (rows["m2"].releasing_member_id, rows["m2"].releasing_member_name, rows["m2"].status) == ("gone", None, "Proposed")
