@@ -2,40 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 
-class Increasing:
-    """A strictly increasing sequence of 64-bit numbers in Elias-Fano form.
+def search(first: np.ndarray, last: np.ndarray, wanted: np.ndarray, held_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Where each wanted value stands between its ``first`` and ``last``, or -1; values there are in order."""
+    out, at = np.full(len(wanted), -1, np.int64), np.arange(len(wanted))
+    while len(at := at[(more := first < last)]):
+        first, last, wanted = first[more], last[more], wanted[more]
+        middle = (first + last) >> 1
+        held = held_at(middle)
+        same = held == wanted
+        out[at[same]] = middle[same]
+        first = np.where(held < wanted, middle + 1, first)
+        last = np.where(held > wanted, middle, np.where(same, first, last))
+    return out
+
+
+class Pointers:
+    """For each node the range of its children, which stand in the order of their parents.
 
-    The low bytes of each number are stored as they are. The rest is written in
-    unary: bit ``rest + i`` is set for the i-th number, so the zeros before a
-    position tell the rest of the numbers there. ``zeros`` counts the zeros
-    before each 64 bits and serves as the index of a search.
+    The numbers of the parents never fall, so they are written in unary: bit
+    ``parent + i`` is set for the i-th child, and the children of a node lie
+    between two neighbouring zeros. ``zeros`` counts the zeros before each 64
+    bits and serves as the index of a search.
     """
 
-    def __init__(self, low: np.ndarray, bits: np.ndarray, zeros: np.ndarray):
-        self.low, self.bits, self.zeros = low, bits, zeros
-        self.shift = np.uint64(8 * low.shape[1])
+    def __init__(self, bits: np.ndarray, zeros: np.ndarray):
+        self.bits, self.zeros = bits, zeros
 
     @classmethod
-    def of(cls, values: np.ndarray) -> Increasing:
-        n = len(values)
-        span = int(values[-1]) + 1 if n else 1
-        size = min(7, max(0, -(-(span // max(n, 1)).bit_length() // 8)))
-        low = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(n, 8)[:, :size])
-        rest = (values >> np.uint64(8 * size)).astype(np.int64)
-        places = rest + np.arange(n)
-        length = (int(places[-1]) if n else 0) + 2
+    def of(cls, parents: np.ndarray, nodes: int) -> Pointers:
+        length = nodes + len(parents) + 1
         flags = np.zeros(-(-length // 64) * 64, np.uint8)
-        flags[places] = 1
+        flags[parents + np.arange(len(parents))] = 1
         bits = np.packbits(flags, bitorder="little").view("<u8")
         ones = np.bitwise_count(bits).astype(np.int64)
-        return cls(low, bits, np.concatenate(([0], np.cumsum(64 - ones))).astype(np.uint32 if length < 1 << 32 else np.int64))
+        return cls(bits, np.concatenate(([0], np.cumsum(64 - ones))).astype(np.uint32 if length < 1 << 32 else np.int64))
 
     def _zero(self, k: np.ndarray) -> np.ndarray:
         """The position of the k-th zero, counted from 0; there must be one."""
-        word = np.searchsorted(self.zeros, k, "right") - 1
+        word = np.searchsorted(self.zeros, k.astype(self.zeros.dtype), "right") - 1
         left = (k - self.zeros[word]).astype(np.int64)
         holes = ~self.bits[word]
         at = np.zeros(len(k), np.int64)
@@ -47,6 +56,34 @@ class Increasing:
             holes = np.where(beyond, holes >> np.uint64(step), holes)
         return 64 * word + at
 
+    def range(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first child of each node, and the one after its last."""
+        first = np.zeros(len(nodes), np.int64)
+        first[nodes > 0] = self._zero(nodes[nodes > 0] - 1) - nodes[nodes > 0] + 1
+        return first, self._zero(nodes) - nodes
+
+
+class Increasing(Pointers):
+    """A strictly increasing sequence of 64-bit numbers in Elias-Fano form.
+
+    The low bytes of each number are stored as they are; the rest of it is the
+    node that it belongs to.
+    """
+
+    def __init__(self, low: np.ndarray, bits: np.ndarray, zeros: np.ndarray):
+        super().__init__(bits, zeros)
+        self.low, self.shift = low, np.uint64(8 * low.shape[1])
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> Increasing:
+        n = len(values)
+        span = int(values[-1]) + 1 if n else 1
+        size = min(7, max(0, -(-(span // max(n, 1)).bit_length() // 8)))
+        low = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(n, 8)[:, :size])
+        rest = (values >> np.uint64(8 * size)).astype(np.int64)
+        tree = Pointers.of(rest, int(rest[-1]) + 1 if n else 0)
+        return cls(low, tree.bits, tree.zeros)
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """The index of each value, or -1."""
         out = np.full(len(values), -1, np.int64)
@@ -54,19 +91,8 @@ class Increasing:
         if not len(self.low):
             return out
         at = np.flatnonzero(rest < np.uint64(self.zeros[-1]))
-        rest, values = rest[at].astype(np.int64), values[at]
-        # Numbers with this rest lie between two neighbouring zeros; their low bytes are in order.
-        first = np.zeros(len(at), np.int64)
-        first[rest > 0] = self._zero(rest[rest > 0] - 1) - rest[rest > 0] + 1
-        last = self._zero(rest) - rest
-        low = values & ((np.uint64(1) << self.shift) - np.uint64(1))
-        while len(at := at[(more := first < last)]):
-            first, last, low = first[more], last[more], low[more]
-            middle = (first + last) >> 1
-            held = self._low(middle)
-            out[at[held == low]] = middle[held == low]
-            first = np.where(held < low, middle + 1, first)
-            last = np.where(held > low, middle, np.where(held == low, first, last))
+        low = values[at] & ((np.uint64(1) << self.shift) - np.uint64(1))
+        out[at] = search(*self.range(rest[at].astype(np.int64)), low, self._low)
         return out
 
     def _low(self, index: np.ndarray) -> np.ndarray:

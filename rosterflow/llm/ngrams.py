@@ -1,11 +1,12 @@
-"""A word-pair language model of a corpus in searchable files, and scores of texts by it.
-
-The model is a tree of two levels: words, and for each word those that follow
-it. It is cut by the hash of the first word into files in a shared folder.
-Both levels are increasing sequences in Elias-Fano form; a follower is stored
-relative to its context, so a search only looks below that context.
-Probabilities take one byte. Scoring tasks map the files into memory and look
-up the distinct words and pairs of many texts at once.
+"""A language model of a corpus in searchable files, and scores of texts by it.
+
+The model counts runs of up to ``ORDER`` words. It is a tree: words, for each
+word those that follow it, for each such pair those that follow the pair, and
+so on. It is cut by the hash of the first word into files in a shared folder.
+Each level lists its words in the order of their parents, with Elias-Fano
+pointers from a node to the range of its followers, so a search only looks
+there. Scoring tasks map the files into memory and walk down the tree from all
+words of many texts at once.
 """
 
 from __future__ import annotations
@@ -18,76 +19,93 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.elias_fano import Increasing
+from rosterflow.llm.elias_fano import Increasing, Pointers, search
 from rosterflow.llm.texts import LOWER, SPACED_WORDS, SpanHasher, find_words, spread, text_chunks, typed
 from rosterflow.session import work_path
 
+#: Words in the longest runs that are counted.
+ORDER = 5
 #: Texts of about so many bytes share one look-up.
 BLOCK_BYTES = 8 << 20
 #: What stands before and after the words of a text.
 START, END = np.uint64(1), np.uint64(2)
-#: One-byte probabilities are powers of ten in steps of 1/20.
-STEPS = 20
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of each text and an end, and n + 1 offsets."""
+    """A start, hashes of the lower-cased words and an end for each text, and n + 1 offsets."""
     data = LOWER[data]
     starts, ends, words = find_words(data, offsets, SPACED_WORDS)
-    at = words + np.arange(len(words))
+    at = words + 2 * np.arange(len(words))
     out = np.full(at[-1], END, np.uint64)
+    out[at[:-1]] = START
     body = np.ones(len(out), bool)
-    body[at[1:] - 1] = False
+    body[at[:-1]] = body[at[1:] - 1] = False
     out[body] = hasher.spans(hasher.sums(data), starts, ends)
     return out, at
 
 
-def contexts_of(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The token before each one."""
-    before = np.concatenate(([START], tokens[:-1]))[:len(tokens)]
-    before[at[:-1]] = START
-    return before
+def codes_of(words: np.ndarray) -> np.ndarray:
+    """What tells a word from others that follow the same words."""
+    return (words & np.uint64(0xFFFFFFFF)).astype("<u4")
 
 
-def _codes(p: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-STEPS * np.log10(np.maximum(p, 1e-300))), 0, 255).astype(np.uint8)
+def pack(values: np.ndarray) -> bytes:
+    """Counts, mostly small, in a byte each; those from 255 on follow in full."""
+    return len(values).to_bytes(8, "little") + np.minimum(values, 255).astype(np.uint8).tobytes() + values[values >= 255].astype("<i8").tobytes()
 
 
-_VALUES = 10.0 ** (-np.arange(256) / STEPS)
+def unpack(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    out = np.frombuffer(data, np.uint8, n, 8).astype(np.int64)
+    out[out == 255] = np.frombuffer(data, "<i8", offset=8 + n)
+    return out
+
+
+def discount(once: int, twice: int) -> float:
+    """The part of its count that each run gives up for unseen ones: more, the more runs occurred only once."""
+    return once / (once + 2 * twice) if once and twice else 0.75
 
 
 class ModelPart:
     """The words of one range of hashes and what follows them."""
 
     def __init__(self, arrays: dict[str, np.ndarray]):
-        self.words, self.pairs = (Increasing(*(arrays[f"{n}.{k}"] for k in ("low", "bits", "zeros"))) for n in ("words", "pairs"))
-        self.counts, self.back_off, self.kept = arrays["counts"], arrays["back_off"], arrays["kept"]
+        self.arrays = arrays
+        self.words = Increasing(*(arrays[f"words.{k}"] for k in ("low", "bits", "zeros")))
 
     @staticmethod
-    def build(words, counts, sizes, followers, follower_counts) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Sum up counts from many texts and smooth them; the arrays to store, and the words' counts.
-
-        Every pair gives up a part of its count, the more of them occurred only
-        once. What a context's pairs give up goes to all words by their own frequency.
-        """
-        names, word = np.unique(words, return_inverse=True)
-        total = np.bincount(word, counts, len(names)).astype(np.int64)
-        keys = (np.repeat(word, sizes).astype(np.uint64) << np.uint64(32)) | followers
-        order = np.argsort(keys)
-        keys, amount = keys[order], follower_counts[order]
-        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        keys, amount = keys[first], np.add.reduceat(amount, first) if len(first) else amount
-        once, twice = (amount == 1).sum(), (amount == 2).sum()
-        discount = once / (once + 2 * twice) if twice else 0.75
-        context = (keys >> np.uint64(32)).astype(np.int64)
-        seen = np.maximum(np.bincount(context, amount, len(names)), 1)
-        back_off = np.where(np.bincount(context, minlength=len(names)) > 0, discount * np.bincount(context, minlength=len(names)) / seen, 1)
-        arrays = {"counts": total.astype("<u4" if total.max(initial=0) < 1 << 32 else "<i8"),
-                  "back_off": _codes(back_off), "kept": _codes((amount - discount) / seen[context])}
-        for name, values in (("words", names), ("pairs", keys)):
-            packed = Increasing.of(values)
-            arrays |= {f"{name}.low": packed.low, f"{name}.bits": packed.bits, f"{name}.zeros": packed.zeros}
-        return arrays, total
+    def build(rows: list[tuple]) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
+        """Sum up the trees of many blocks of texts; the arrays to store, and the counts of each level without the start."""
+        words, codes, counts, sizes = zip(*rows)
+        names, node = np.unique(np.concatenate([np.frombuffer(w, "<u8") for w in words]), return_inverse=True)
+        packed = Increasing.of(names)
+        arrays = {"words.low": packed.low, "words.bits": packed.bits, "words.zeros": packed.zeros}
+        totals = []
+        for level in range(len(counts[0])):
+            amount = np.concatenate([unpack(c[level]) for c in counts])
+            if level:
+                parents = np.repeat(node, np.concatenate([unpack(s[level - 1]) for s in sizes]))
+                keys = (parents.astype(np.uint64) << np.uint64(32)) | np.concatenate([np.frombuffer(c[level - 1], "<u4") for c in codes])
+                tree, node = np.unique(keys, return_inverse=True)
+                pointers = Pointers.of((tree >> np.uint64(32)).astype(np.int64), len(totals[-1]))
+                arrays |= {f"{level}.codes": codes_of(tree), f"{level}.bits": pointers.bits, f"{level}.zeros": pointers.zeros}
+            total = np.bincount(node, amount, int(node.max(initial=-1)) + 1).astype(np.int64)
+            many = np.flatnonzero(total >= 255)
+            arrays |= {f"{level}.few": np.minimum(total, 255).astype(np.uint8), f"{level}.many": many, f"{level}.counts": total[many]}
+            totals.append(total)
+        return arrays, [totals[0][names != START], *totals[1:]]
+
+    def counts(self, level: int, nodes: np.ndarray) -> np.ndarray:
+        """How often the run of words that leads to each node occurred."""
+        out = self.arrays[f"{level}.few"][nodes].astype(np.int64)
+        many = np.flatnonzero(out == 255)
+        out[many] = self.arrays[f"{level}.counts"][np.searchsorted(self.arrays[f"{level}.many"], nodes[many])]
+        return out
+
+    def followers(self, level: int, nodes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many words follow each node of the level before, and which node is the one with this code, or -1."""
+        first, last = Pointers(self.arrays[f"{level}.bits"], self.arrays[f"{level}.zeros"]).range(nodes)
+        return last - first, search(first, last, codes, self.arrays[f"{level}.codes"].__getitem__)
 
     @staticmethod
     def dump(arrays: dict[str, np.ndarray], file) -> None:
@@ -116,56 +134,62 @@ class ModelPart:
         return cls(arrays)
 
 
-def build_model(docs: DataFrame, folder: str) -> list[dict]:
-    """Count the words and word pairs of all texts, and write the model to ``folder``.
+def build_model(docs: DataFrame, folder: str, order: int = ORDER) -> list[dict]:
+    """Count the runs of up to ``order`` words of all texts, and write the model to ``folder``.
 
     Counts are summed within each block of texts before they are dealt out.
-    Returns one entry a file, with its totals.
+    Returns one entry a file, with its totals; ``once`` and ``twice`` have one for each level.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches):
         hasher = SpanHasher()
         for tokens, at, _ in _blocks(batches, hasher):
-            names, word, counts = np.unique(np.concatenate(([START], tokens)), return_inverse=True, return_counts=True)
-            counts[names == START] = 0
-            before = np.searchsorted(names, contexts_of(tokens, at))
-            pairs, amount = np.unique(before * len(names) + word[1:], return_counts=True)
-            context = pairs // len(names)
-            followers = (names[pairs % len(names)] & np.uint64(0xFFFFFFFF)).astype("<u4")
-            sizes = np.bincount(context, minlength=len(names)).astype("<u4")
+            names, word, amount = np.unique(tokens, return_inverse=True, return_counts=True)
             cuts = np.searchsorted(part_of(names, parts), np.arange(parts + 1))
-            below = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))[cuts]
-            for p in np.flatnonzero(np.diff(cuts)).tolist():
-                own, pair = slice(cuts[p], cuts[p + 1]), slice(below[p], below[p + 1])
+            full = np.flatnonzero(np.diff(cuts)).tolist()
+            rows = {p: ([], [pack(amount[cuts[p]:cuts[p + 1]])], []) for p in full}
+            first_cuts, codes = cuts, codes_of(names)
+            begin, node, stop = np.arange(len(tokens)), word, np.repeat(at[1:], np.diff(at))
+            for level in range(1, order):
+                inside = begin + level < stop
+                begin, node, stop = begin[inside], node[inside], stop[inside]
+                above = int(cuts[-1])
+                tree, node, amount = np.unique((node << 32) | word[begin + level], return_inverse=True, return_counts=True)
+                sizes, follower = np.bincount(tree >> 32, minlength=above), codes[tree & 0xFFFFFFFF]
+                below = np.concatenate(([0], np.cumsum(sizes)))[cuts]
+                for p in full:
+                    under = slice(below[p], below[p + 1])
+                    for column, value in zip(rows[p], (follower[under].tobytes(), pack(amount[under]), pack(sizes[cuts[p]:cuts[p + 1]]))):
+                        column.append(value)
+                cuts = below
+            for p in full:
                 yield pa.RecordBatch.from_pydict({
-                    "part": [p], "words": [names[own].tobytes()], "counts": [counts[own].astype("<u4").tobytes()],
-                    "sizes": [sizes[own].tobytes()], "followers": [followers[pair].tobytes()],
-                    "follower_counts": [amount[pair].astype("<u4").tobytes()]})
+                    "part": [p], "words": [names[first_cuts[p]:first_cuts[p + 1]].tobytes()],
+                    **{k: pa.array([v], pa.list_(pa.binary())) for k, v in zip(("codes", "counts", "sizes"), rows.pop(p))}})
 
     def write(batches):
         from pyarrow.fs import FileSystem
 
         rows: dict[int, list] = {}
-        kinds = {"words": "<u8", "counts": "<u4", "sizes": "<u4", "followers": "<u4", "follower_counts": "<u4"}
         for batch in batches:
             for p, *values in zip(*(c.to_pylist() for c in batch.columns)):
                 rows.setdefault(p, []).append(values)
         store, path = FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         for p in sorted(rows):
-            columns = [np.concatenate([np.frombuffer(v, k) for v in values]) for k, values in zip(kinds.values(), zip(*rows.pop(p)))]
-            arrays, total = ModelPart.build(*columns)
+            arrays, totals = ModelPart.build(rows.pop(p))
             name = f"words-{p:06d}-{uuid.uuid4().hex}"
             with store.open_output_stream(f"{path}/{name}", compression=None) as file:
                 ModelPart.dump(arrays, file)
             yield pa.RecordBatch.from_pydict({
-                "part": [p], "name": [name], "tokens": [int(total.sum())], "words": [int((total > 0).sum())],
-                "once": [int((total == 1).sum())], "twice": [int((total == 2).sum())]})
+                "part": [p], "name": [name], "tokens": [int(totals[0].sum())], "words": [len(totals[0])],
+                "once": [[int((t == 1).sum()) for t in totals]], "twice": [[int((t == 2).sum()) for t in totals]]})
 
     counted = docs.select("doc_id", "text").mapInArrow(
-        count, "part long, words binary, counts binary, sizes binary, followers binary, follower_counts binary")
-    files = spread(counted, "part").mapInArrow(write, "part long, name string, tokens long, words long, once long, twice long")
+        count, "part long, words binary, codes array<binary>, counts array<binary>, sizes array<binary>")
+    files = spread(counted, "part").mapInArrow(
+        write, "part long, name string, tokens long, words long, once array<long>, twice array<long>")
     return [r.asDict() for r in files.collect()]
 
 
@@ -194,56 +218,71 @@ def _joined(held):
     return np.concatenate(tokens), at, pa.Table.from_batches(rows)
 
 
-def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
+def score_texts(docs: DataFrame, may_learn: Column, order: int = ORDER) -> DataFrame:
     """How likely each whole text is, in powers of ten, by a model of the texts where ``may_learn`` holds.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens
     that were learned), ``train_tokens``, ``base_score`` (words by themselves,
-    each counted once more than it occurred) and ``score`` (each word given the
-    one before). NULL and empty texts are an end only. Without anything to learn
-    from, all scores are 0.
+    each counted once more than it occurred) and ``score`` (each word given up
+    to ``order - 1`` before it). Every run of words gives up a part of its
+    count; what the runs after a context give up goes to all words as the
+    context without its first word has them. NULL and empty texts are an end
+    only. Without anything to learn from, all scores are 0.
     """
     spark = docs.sparkSession
     text = F.col("text").cast("string").alias("text")
     folder = work_path(spark, "ngrams")
-    files = build_model(docs.where(may_learn).select("doc_id", text), folder)
+    files = build_model(docs.where(may_learn).select("doc_id", text), folder, order)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    all_tokens, all_words, once, twice = (sum(f[k] for f in files) for k in ("tokens", "words", "once", "twice"))
-    discount = once / (once + 2 * twice) if twice else 0.75
+    all_tokens, all_words = (sum(f[k] for f in files) for k in ("tokens", "words"))
+    less = [discount(sum(f["once"][k] for f in files), sum(f["twice"][k] for f in files)) for k in range(order)]
     names = spark.sparkContext.broadcast({f["part"]: f["name"] for f in files})
 
     def run(batches):
         hasher = SpanHasher()
         for tokens, at, rows in _blocks(batches, hasher):
-            words, word = np.unique(np.concatenate(([START], tokens)), return_inverse=True)
-            before = np.searchsorted(words, contexts_of(tokens, at))
-            pairs, pair = np.unique(before * len(words) + word[1:], return_inverse=True)
-            context, follower = pairs // len(words), pairs % len(words)
-            count, back_off, kept = np.zeros(len(words)), np.ones(len(words)), np.zeros(len(pairs))
+            words, word = np.unique(tokens, return_inverse=True)
+            codes, stop = codes_of(words), np.repeat(at[1:], np.diff(at))
+            count = np.zeros(len(words))
+            # By the number of words before: what a token has of its own there, and its share of what is given up.
+            kept, back_off = np.zeros((order, len(tokens)), np.float32), np.ones((order, len(tokens)), np.float32)
+            by_word = np.argsort(word)
             cuts = np.searchsorted(part_of(words, parts), np.arange(parts + 1))
-            below = np.searchsorted(context, cuts)
+            below = np.searchsorted(word[by_word], cuts)
             for p, name in names.value.items():
-                own, under = slice(cuts[p], cuts[p + 1]), slice(below[p], below[p + 1])
+                own = slice(cuts[p], cuts[p + 1])
                 if own.start == own.stop:
                     continue
                 part = ModelPart.open(folder, name)
                 place = part.words.find(words[own])
                 known = place >= 0
-                count[own][known] = part.counts[place[known]]
-                back_off[own][known] = _VALUES[part.back_off[place[known]]]
-                node = place[context[under] - own.start]
-                at_node = np.flatnonzero(node >= 0)
-                keys = (node[at_node].astype(np.uint64) << np.uint64(32)) | (words[follower[under][at_node]] & np.uint64(0xFFFFFFFF))
-                found = part.pairs.find(keys)
-                kept[under][at_node[found >= 0]] = _VALUES[part.kept[found[found >= 0]]]
+                count[own][known] = part.counts(0, place[known])
+                begin = by_word[below[p]:below[p + 1]]
+                node = place[word[begin] - own.start]
+                for level in range(1, order):
+                    on = (node >= 0) & (begin + level < stop[begin])
+                    begin, node = begin[on], node[on]
+                    if not len(begin):
+                        break
+                    to, seen = begin + level, part.counts(level - 1, node)
+                    kinds, node = part.followers(level, node, codes[word[to]])
+                    back_off[level, to] = less[level] * kinds / seen
+                    found = node >= 0
+                    kept[level, to[found]] = (part.counts(level, node[found]) - less[level]) / seen[found]
             if all_tokens:
-                alone = (np.maximum(count - discount, 0) + discount * all_words / (all_words + 1)) / all_tokens
+                alone = (np.maximum(count - less[0], 0) + less[0] * all_words / (all_words + 1)) / all_tokens
             else:
                 alone = np.ones(len(words))
             base = np.log10((count + 1) / (all_tokens + all_words + 1))
-            likely = np.log10(np.minimum(kept + back_off[context] * alone[follower], 1))
-            sums = [np.add.reduceat(x, at[:-1]) for x in ((count > 0)[word[1:]].astype(np.int64), base[word[1:]], likely[pair])]
-            yield from pa.table([rows.column("doc_id"), pa.array(np.diff(at)), pa.array(sums[0]),
+            likely = alone[word]
+            for level in range(1, order):
+                likely = kept[level] + back_off[level] * likely
+            likely = np.log10(np.minimum(likely, 1))
+            sums = []
+            for x in ((count > 0)[word].astype(np.int64), base[word], likely):
+                x[at[:-1]] = 0  # nothing is asked about the start
+                sums.append(np.add.reduceat(x, at[:-1]))
+            yield from pa.table([rows.column("doc_id"), pa.array(np.diff(at) - 1), pa.array(sums[0]),
                                  pa.array(np.full(len(at) - 1, all_tokens)), pa.array(sums[1]), pa.array(sums[2])],
                                 ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]).to_batches()
 

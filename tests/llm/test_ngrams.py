@@ -70,6 +70,51 @@ def test_probabilities_after_a_word_sum_to_one(spark):
     assert got[1000 + seen.index("w1")] > got[1000 + len(seen)]
 
 
+def plain_scores(learned, asked, order):
+    """Scores by a plain reading of the definition."""
+    runs = [collections.Counter() for _ in range(order)]
+    after = collections.defaultdict(collections.Counter)
+    for text in learned:
+        tokens = ["^", *plain_tokens(text)]
+        for i in range(1, len(tokens)):
+            for k in range(min(order, i + 1)):
+                runs[k][tuple(tokens[i - k:i + 1])] += 1
+                after[tuple(tokens[i - k:i])][tokens[i]] += 1
+    times = [collections.Counter(c.values()) for c in runs]
+    less = [t[1] / (t[1] + 2 * t[2]) if t[1] and t[2] else 0.75 for t in times]
+    n, v = sum(runs[0].values()), len(runs[0])
+
+    def likely(context, token):
+        if not context:
+            return (max(runs[0][token,] - less[0], 0) + less[0] * v / (v + 1)) / n
+        found, rest = after.get(context), likely(context[1:], token)
+        if not found:
+            return rest
+        d = less[len(context)]
+        return (max(found[token] - d, 0) + d * len(found) * rest) / sum(found.values())
+
+    for text in asked:
+        tokens = ["^", *plain_tokens(text)]
+        yield sum(math.log10(likely(tuple(tokens[max(i - order + 1, 0):i]), tokens[i])) for i in range(1, len(tokens)))
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
+def test_scores_equal_a_plain_reading(spark, order):
+    texts = sample() + ["the w1 w2 w3 w4 w5"] * 300 + ["w9 w1 w2 w3 w4 w6"] * 2
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 3 != 0, order).collect()}
+    want = plain_scores([t for i, t in enumerate(texts) if i % 3], texts, order)
+    assert all(math.isclose(got[i], s, rel_tol=1e-5, abs_tol=1e-5) for i, s in enumerate(want))
+
+
+def test_word_order_beyond_neighbours_counts(spark):
+    # Made-up texts: both probes consist of the same learned pairs.
+    learned = ["red a b c big", "old a b c new"] * 5
+    docs = spark.createDataFrame([*enumerate(learned), (100, "red a b c big"), (101, "red a b c new")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert got[100] > got[101] + 0.3
+
+
 def test_held_out_texts_are_likelier_than_by_words_alone(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
