@@ -2,7 +2,8 @@
 
 Files are listed by Spark's ``binaryFile`` source and decoded on executors
 with ``mapInPandas``, one file at a time, so a folder of many exports reads
-in parallel and no file passes through the driver. XLSX is decoded with the
+in parallel and no file passes through the driver. Tasks read a file as a
+stream and pass its rows on in batches, so it may be of any size. XLSX is decoded with the
 standard library (``zipfile`` and ``xml.etree``).
 """
 
@@ -16,6 +17,7 @@ import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timedelta
+from typing import BinaryIO
 from urllib.parse import unquote
 from xml.etree import ElementTree as ET
 
@@ -37,6 +39,8 @@ _PKG_REL_NS = {"r": "http://schemas.openxmlformats.org/package/2006/relationship
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EXCEL_EPOCH = date(1899, 12, 30)
+# A batch of rows ends at so many rows or characters.
+BATCH_ROWS, BATCH_CHARS = 10_000, 16 << 20
 
 
 class ExportReadError(ValueError):
@@ -72,12 +76,15 @@ def _rows_to_records(rows: Iterator[tuple[int, list[str | None]]], columns: Sequ
         yield row_number, out
 
 
-def csv_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+def _stream(content: bytes | BinaryIO) -> BinaryIO:
+    return io.BytesIO(content) if isinstance(content, bytes) else content
+
+
+def csv_rows(content: bytes | BinaryIO) -> Iterator[tuple[int, list[str | None]]]:
     """CSV records numbered from 1 (the header); quoted line breaks stay in the cell."""
-    text = content.decode("utf-8-sig")
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))  # a cell may be as long as its file
-    for n, record in enumerate(csv.reader(io.StringIO(text, newline="")), start=1):
-        yield n, record
+    csv.field_size_limit(sys.maxsize)  # a cell may be as long as its file
+    text = io.TextIOWrapper(_stream(content), encoding="utf-8-sig", newline="")
+    yield from enumerate(csv.reader(text), start=1)
 
 
 def _col_index(ref: str) -> int:
@@ -124,13 +131,26 @@ def _number_text(v: str, is_date: bool) -> str:
     return v
 
 
-def xlsx_rows(content: bytes, sheet: str | None = None) -> tuple[str, Iterator[tuple[int, list[str | None]]]]:
+def _elements(file: BinaryIO, tag: str) -> Iterator[ET.Element]:
+    """Each element of this name in a file, forgotten once the next is asked for."""
+    above: list[ET.Element] = []
+    for event, el in ET.iterparse(file, ("start", "end")):
+        if event == "start":
+            above.append(el)
+            continue
+        above.pop()
+        if el.tag == f"{{{_NS['m']}}}{tag}":
+            yield el
+            above[-1].clear()
+
+
+def xlsx_rows(content: bytes | BinaryIO, sheet: str | None = None) -> tuple[str, Iterator[tuple[int, list[str | None]]]]:
     """(sheet name, numbered rows) of the named or active worksheet.
 
     Formulas give their cached values; numbers in date styles become ISO
     dates; whole numbers have no fraction.
     """
-    z = zipfile.ZipFile(io.BytesIO(content))
+    z = zipfile.ZipFile(_stream(content))
     wb = ET.fromstring(z.read("xl/workbook.xml"))
     sheets = [(s.get("name"), s.get(f"{{{_REL_NS}}}id")) for s in wb.iterfind("m:sheets/m:sheet", _NS)]
     if not sheets:
@@ -148,16 +168,14 @@ def xlsx_rows(content: bytes, sheet: str | None = None) -> tuple[str, Iterator[t
     target = next(r.get("Target") for r in rels.iterfind("r:Relationship", _PKG_REL_NS) if r.get("Id") == rid)
     part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
     try:
-        shared = [_text_of(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
+        shared = [_text_of(si) for si in _elements(z.open("xl/sharedStrings.xml"), "si")]
     except KeyError:
         shared = []
     date_styles = _date_styles(z)
-    data = z.read(part)
+    data = z.open(part)
 
     def rows() -> Iterator[tuple[int, list[str | None]]]:
-        for _, el in ET.iterparse(io.BytesIO(data)):
-            if el.tag != f"{{{_NS['m']}}}row":
-                continue
+        for el in _elements(data, "row"):
             cells: dict[int, str] = {}
             for c in el.iterfind("m:c", _NS):
                 t = c.get("t", "n")
@@ -179,28 +197,52 @@ def xlsx_rows(content: bytes, sheet: str | None = None) -> tuple[str, Iterator[t
                     cells[_col_index(c.get("r"))] = val
             width = max(cells) + 1 if cells else 0
             yield int(el.get("r")), [cells.get(i, "") for i in range(width)]
-            el.clear()
 
     return name, rows()
 
 
-def decode_export(path: str, content: bytes, sheet: str | None,
-                  columns: Sequence[str] = EXPORT_COLUMNS) -> pd.DataFrame:
-    """Decode one export file into rows of (source_file, sheet, row_number, columns...)."""
+def _batches(records: Iterator[tuple[int, list[str | None]]]) -> Iterator[list[tuple[int, list[str | None]]]]:
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += sum(len(v) for v in record[1] if v is not None)
+        if len(held) >= BATCH_ROWS or size >= BATCH_CHARS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def decode_export(path: str, content: bytes | BinaryIO, sheet: str | None,
+                  columns: Sequence[str] = EXPORT_COLUMNS) -> Iterator[pd.DataFrame]:
+    """Decode one export file into batches of rows of (source_file, sheet, row_number, columns...)."""
     name = unquote(path.rstrip("/").rsplit("/", 1)[-1])
     try:
-        if content[:4] == XLSX_MAGIC:
-            sheet_name, rows = xlsx_rows(content, sheet)
+        file = io.BufferedReader(_stream(content), 1 << 20)
+        if file.peek(4)[:4] == XLSX_MAGIC:
+            sheet_name, rows = xlsx_rows(file, sheet)
         else:
-            sheet_name, rows = sheet, csv_rows(content)
-        records = list(_rows_to_records(rows, columns))
+            sheet_name, rows = sheet, csv_rows(file)
+        for records in _batches(_rows_to_records(rows, columns)):
+            frame = pd.DataFrame([r for _, r in records], columns=list(columns), dtype=object)
+            frame.insert(0, "row_number", pd.Series([n for n, _ in records], dtype="int64"))
+            frame.insert(0, "sheet", sheet_name)
+            frame.insert(0, "source_file", name)
+            yield frame
     except Exception as err:
         raise ExportReadError(f"cannot read export file {name}: {err}") from err
-    frame = pd.DataFrame([r for _, r in records], columns=list(columns), dtype=object)
-    frame.insert(0, "row_number", pd.Series([n for n, _ in records], dtype="int64"))
-    frame.insert(0, "sheet", sheet_name)
-    frame.insert(0, "source_file", name)
-    return frame
+
+
+def _store_of(path: str):
+    """The file system that holds a path, and the path there; fails for stores that only Spark reads."""
+    from pyarrow.fs import FileSystem, LocalFileSystem
+
+    scheme, rest = path.split(":", 1) if re.match(r"[a-zA-Z][\w+.-]*:/", path) else ("file", path)
+    if scheme == "file":
+        return LocalFileSystem(), "/" + rest.lstrip("/")
+    host, _, below = rest.lstrip("/").partition("/") if rest.startswith("//") else ("", "", rest.lstrip("/"))
+    store, root = FileSystem.from_uri(f"{scheme}://{host}/")
+    return store, posixpath.join(root, below)
 
 
 def export_schema(columns: Sequence[str] = EXPORT_COLUMNS) -> T.StructType:
@@ -220,17 +262,30 @@ def read_exports(spark: SparkSession, path: str, sheet: str | None = None,
     to snake case; a repeated header's last column wins; unknown headers
     are ignored and missing ones read as NULL. Empty cells are NULL and
     rows whose cells are all empty are dropped. An unreadable file fails
-    the job with its name.
+    the job with its name. Where Arrow has no access to the store, Spark hands
+    over each file as one value, which can't exceed 2 GiB.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(path).select("path", "content")
+    files = reader.load(path)
     cols = list(columns)
+    try:
+        for row in files.select("path").limit(1).collect():
+            _store_of(row["path"])
+        streamed = True
+    except Exception:
+        streamed = False
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for p, content in zip(batch["path"], batch["content"]):
-                yield decode_export(p, bytes(content), sheet, cols)
+            if not streamed:
+                for p, content in zip(batch["path"], batch["content"]):
+                    yield from decode_export(p, bytes(content), sheet, cols)
+                continue
+            for p in batch["path"]:
+                store, place = _store_of(p)
+                with store.open_input_file(place) as file:
+                    yield from decode_export(p, file, sheet, cols)
 
-    return files.mapInPandas(decode, export_schema(cols))
+    return files.select("path", *[] if streamed else ["content"]).mapInPandas(decode, export_schema(cols))

@@ -69,6 +69,25 @@ def test_xlsx_export_reads_active_sheet(spark, tmp_path):
     assert named == []
 
 
+def test_files_are_read_as_streams_in_batches(spark, tmp_path):
+    from rosterflow.sources.exports import BATCH_ROWS, decode_export
+
+    # Made-up names; Spark hands over no file of over 1000 bytes as one value here.
+    n = 2 * BATCH_ROWS + 5
+    (tmp_path / "long 100%.csv").write_text("Full Name\n" + "".join(f"Doe {i}\n" for i in range(n)))
+    _xlsx(tmp_path / "long.xlsx", [("Membership", '<row r="1"><c r="A1" t="s"><v>0</v></c></row>' + "".join(
+        f'<row r="{i + 2}"><c r="A{i + 2}" t="str"><v>Doe {i}</v></c></row>' for i in range(n)))])
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        rows = read_exports(spark, str(tmp_path)).select("source_file", "row_number", "full_name").collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert sorted(map(tuple, rows)) == [(f, i + 2, f"Doe {i}") for f in ("long 100%.csv", "long.xlsx") for i in range(n)]
+    for name in ("long 100%.csv", "long.xlsx"):
+        with open(tmp_path / name, "rb", buffering=0) as file:
+            assert [len(b) for b in decode_export(name, file, None)] == [BATCH_ROWS, BATCH_ROWS, 5]
+
+
 def test_unreadable_export_names_the_file(spark, tmp_path):
     folder = tmp_path / "bad"
     folder.mkdir()
