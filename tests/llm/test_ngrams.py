@@ -115,6 +115,18 @@ def test_word_order_beyond_neighbours_counts(spark):
     assert got[100] > got[101] + 0.3
 
 
+def test_scores_do_not_depend_on_the_number_of_files(spark):
+    docs = spark.createDataFrame([*enumerate(sample())], "doc_id long, text string").coalesce(1)
+    before, got = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in (1, 3, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            got.append({r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 3 != 0).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got[0] == got[1] == got[2]
+
+
 def test_held_out_texts_are_likelier_than_by_words_alone(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
