@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.texts import SPACED_WORDS, SpanHasher, byte_set, find_words, text_chunks, typed
+from rosterflow.llm.texts import SPACED_WORDS, SpanHasher, byte_set, find_words, gather, text_chunks, typed
 
 #: At most so many labelled documents are learned from.
 SAMPLE = 20_000
@@ -44,9 +44,10 @@ def statistics(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> np.
         columns.append(np.diff(np.concatenate(([0], np.cumsum(table[data])))[offsets]) / np.maximum(size, 1))
     hashes = hasher.spans(hasher.sums(data), starts, ends)
     columns.append(distinct_share(hashes, words))
-    fours = hasher.every(hasher.sums(hashes), 4)
-    # Runs of four words; one that reaches into the next document hardly matters to either.
-    columns.append(distinct_share(fours, np.minimum(words, len(fours))))
+    # Runs of four words that end inside their document.
+    runs = np.maximum(n - 3, 0)
+    fours = gather(hasher.every(hasher.sums(hashes), 4), words[:-1], runs)
+    columns.append(distinct_share(fours, np.concatenate(([0], np.cumsum(runs)))))
     return np.stack(columns, axis=1)
 
 

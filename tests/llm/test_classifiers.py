@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rosterflow.llm.language import LanguageModel, identify_languages
-from rosterflow.llm.quality_model import BoostedTrees, score_quality
+from rosterflow.llm.quality_model import BoostedTrees, score_quality, statistics
+from rosterflow.llm.texts import SpanHasher, text_bytes
 
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
@@ -53,3 +55,12 @@ def test_trees_learn_a_rule_of_two_columns():
     y = ((x[:, 0] > 0.5) ^ (x[:, 2] > 0.3)).astype(float)
     model = BoostedTrees(x[:3000], y[:3000])
     assert ((model(x[3000:]) > 0.5) == y[3000:]).mean() > 0.97
+
+
+def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["buy now buy now buy now buy now", "one two", "", "and other words follow here"]
+    alone = [statistics(*text_bytes(pa.array([t])), SpanHasher())[0] for t in texts]
+    for order in ([0, 1, 2, 3], [3, 2, 1, 0], [0, 3, 0]):
+        together = statistics(*text_bytes(pa.array([texts[i] for i in order])), SpanHasher())
+        assert np.array_equal(together, [alone[i] for i in order])
+    assert alone[0][-1] == 2 / 5
