@@ -46,9 +46,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Leave out documents that are largely passages of the benchmark."""
-    found = benchmark_overlap(docs, read_table(spark, tables, "benchmark")).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """Leave out documents that are largely passages of the benchmark; each row is judged by its own text, whatever its id."""
+    found = benchmark_overlap(docs, read_table(spark, tables, "benchmark"), keep=tuple(docs.columns))
+    return found.where("NOT contaminated").select(*docs.columns)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

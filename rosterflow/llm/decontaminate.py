@@ -93,8 +93,8 @@ def print_filter(windows: DataFrame) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """What each document shares with a benchmark: ``doc_id``, ``n_words``, ``n_hit``, ``items``, ``contaminated``.
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """What each document shares with a benchmark: the columns ``keep``, ``n_words``, ``n_hit``, ``items``, ``contaminated``.
 
     Words are runs of digits, letters and non-ASCII characters, A to Z
     lower-cased. ``n_hit`` counts the words inside any occurrence of a window of
@@ -106,7 +106,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = materialize(benchmark_windows(benchmark).where("item_id IS NOT NULL"))
     sizes = [r.size for r in windows.select("size").distinct().collect()]
     wanted = docs.sparkSession.sparkContext.broadcast(print_filter(windows))
-    schema = typed(docs, "doc_id") + (", n_words long, prints array<struct<print: long, size: int, first: int, at: int,"
+    schema = typed(docs, *keep) + (", n_words long, prints array<struct<print: long, size: int, first: int, at: int,"
                                       " words: array<string>>>")
 
     def run(batches):
@@ -125,10 +125,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                  pa.array((at - low).astype(np.int32)), word_lists(data, starts, ends, low, high - low + size)],
                 ["print", "size", "first", "at", "words"])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.diff(words)),
-                 list_column(np.searchsorted(doc, np.arange(len(rows) + 1)), lists)], ["doc_id", "n_words", "prints"])
+                [*(rows.column(c) for c in keep), pa.array(np.diff(words)),
+                 list_column(np.searchsorted(doc, np.arange(len(rows) + 1)), lists)], [*keep, "n_words", "prints"])
 
-    read = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
+    read = docs.select(*(c for c in keep if c != "text"), F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
     read = materialize(read.withColumn("row", F.monotonically_increasing_id()))
     # Equal windows of many items are compared once.
     distinct = windows.select("print", "size", "offset", "words").distinct()
@@ -151,7 +151,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .groupBy("row").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return (read.drop("prints").join(covered, "row", "left").join(items, "row", "left")
-            .select("doc_id", "n_words", n_hit.alias("n_hit"),
+            .select(*keep, "n_words", n_hit.alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated")))
 

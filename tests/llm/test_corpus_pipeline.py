@@ -23,3 +23,13 @@ def test_each_stage_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     assert texts[3].strip() == prose(4) and texts[2] == prose(2) + "\n" + prose(3)
     final = {r.doc_id: r.text for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert final == texts
+
+
+def test_contaminated_rows_go_by_their_text_not_their_id(spark, tmp_path):
+    item = " ".join(f"word{i}" for i in range(40))
+    rows = [(None, item), (None, "clean without id"), (1, item), (1, "clean with the same id"), (2, None)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in left.collect()} == {r for r in rows if r[1] != item}
