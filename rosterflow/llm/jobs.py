@@ -21,6 +21,7 @@ from rosterflow.llm.repeats import remove_repeats
 from rosterflow.llm.simhash import near_duplicates
 from rosterflow.llm.token_files import read_token_files, write_token_files
 from rosterflow.llm.url_rules import judge_urls
+from rosterflow.llm.whitening import whiten
 from rosterflow.session import work_path
 from rosterflow.sources.tables import read_table
 
@@ -71,6 +72,11 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding along the four main directions of all of them, scaled to variance one."""
+    return whiten(read_table(spark, tables, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
 #: Which pages to keep out: (host, path, verdict).
 PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
               ("net", "/es/", "block"), ("net", "/fr/", "block")]
