@@ -48,7 +48,7 @@ def leading_eigenvectors(product: Callable[[np.ndarray], np.ndarray], size: int,
         off = np.linalg.norm(aq[:, :wanted] - q[:, :wanted] * value[:wanted], axis=0).max()
         if off <= TOLERANCE * top or q.shape[1] == size:
             return value[:wanted], q[:, :wanted]
-        if off > before / 10:
+        if off > before / 1000:
             q = np.linalg.qr(np.hstack((q, rng.standard_normal((size, min(size, 2 * q.shape[1]) - q.shape[1])))))[0]
             aq, before = product(q), math.inf
             continue
