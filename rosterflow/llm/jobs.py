@@ -20,6 +20,7 @@ from rosterflow.llm.quality_rules import passes, rule_ledger
 from rosterflow.llm.repeats import remove_repeats
 from rosterflow.llm.simhash import near_duplicates
 from rosterflow.llm.token_files import read_token_files, write_token_files
+from rosterflow.llm.toxicity import score_toxicity
 from rosterflow.llm.url_rules import judge_urls
 from rosterflow.llm.whitening import whiten
 from rosterflow.session import work_path
@@ -52,6 +53,13 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic each document is, learned from the labels of four fifths of them."""
+    found = score_toxicity(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), ~held_out(5, 0))
+    return found.select("doc_id", F.coalesce(held_out(5, 0), F.lit(False)).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_word")
+
+
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and how much of them."""
     found = benchmark_overlap(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))

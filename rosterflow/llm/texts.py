@@ -6,12 +6,15 @@ words, shingles and windows is a few array passes rather than a Python loop.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 CHUNK_BYTES = 1 << 19
 _MASK = (1 << 64) - 1
@@ -181,3 +184,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     partitions of a stated number, so their size follows the session's setting.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def shipped(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcast a value together with the code of its class; tasks call the result to get it.
+
+    A plain broadcast only names the class, which executors may not have.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
