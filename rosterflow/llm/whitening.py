@@ -69,34 +69,34 @@ def matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
-def summed(rows: DataFrame, size: int, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def summed(rows: DataFrame, size: int, values: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
     """The sum over all rows of column ``x`` of an array that ``values`` finds for a block of them.
 
-    Each task adds up its own blocks, and Spark adds up the tasks by position.
+    Each task adds up its own blocks; a few tasks add up those sums, and the driver the rest.
     """
-    def run(batches):
-        total = sum(values(matrix(batch.column("x"), size)) for batch in batches if batch.num_rows)
+    def own(batches):
+        total = sum(values(matrix(batch.column("x"), size)).reshape(-1) for batch in batches if batch.num_rows)
         if not np.isscalar(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size, dtype=np.int32)), pa.array(total.reshape(-1))],
-                                             ["position", "value"])
+            yield one_row(total)
 
-    found = rows.select("x").mapInArrow(run, "position int, value double").groupBy("position").agg(F.sum("value").alias("value"))
-    return np.array([r.value for r in found.orderBy("position").collect()])
+    def others(batches):
+        total = sum(matrix(part, len(part[0])).sum(axis=0) for batch in batches if len(part := batch.column("total")))
+        if not np.isscalar(total):
+            yield one_row(total)
 
+    def one_row(total):
+        return pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.from_numpy_dtype(total.dtype)))], ["total"])
+
+    few = math.isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    schema = f"total array<{kind}>"
+    parts = rows.select("x").mapInArrow(own, schema).repartition(few).mapInArrow(others, schema).collect()
+    return np.sum([r.total for r in parts], axis=0)
 
-def exact_sums(rows: DataFrame, size: int) -> list[int]:
-    """The sum of each entry of ``x``, exact at any size."""
-    def run(batches):
-        total = [0] * size
-        for batch in batches:
-            x = matrix(batch.column("x"), size)
-            high, low = (x >> 32).sum(axis=0).tolist(), (x & 0xFFFFFFFF).sum(axis=0).tolist()
-            total = [t + (h << 32) + v for t, h, v in zip(total, high, low)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array(map(Decimal, total), pa.decimal128(38, 0))],
-                                         ["position", "value"])
 
-    found = rows.select("x").mapInArrow(run, "position int, value decimal(38,0)").groupBy("position").agg(F.sum("value").alias("value"))
-    return [int(r.value) for r in found.orderBy("position").collect()]
+def exact_sums(rows: DataFrame, size: int) -> list[int]:
+    """The sum of each entry of ``x``, exact at any size: each quarter of the 64 bits is summed on its own."""
+    quarters = summed(rows, size, lambda x: np.stack([(x >> 48).sum(axis=0), *(((x >> k) & 0xFFFF).sum(axis=0) for k in (32, 16, 0))]), "long")
+    return [sum(int(q) << k for q, k in zip(entry, (48, 32, 16, 0))) for entry in quarters.reshape(4, size).T]
 
 
 def squared_distance(x: np.ndarray, n: int, sums: list[int]) -> pa.Array:
