@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.identity import lookup
-from rosterflow.schemas import ROLE_LEVELS, ROLES, SENSITIVITY_LEVELS
+from rosterflow.schemas import ROLE_LEVELS, SENSITIVITY_LEVELS
 
 MAX_LEVEL = max(ROLE_LEVELS.values())
 MAP_ROLES = [r for r, lvl in ROLE_LEVELS.items() if lvl <= 3]
@@ -159,18 +159,6 @@ def visible_rows(profiles: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     return out.select("viewer_id", "table_name", F.coalesce(count, F.lit(0)).cast("long").alias("visible_count"))
 
 
-def list_users(profiles: DataFrame, viewer_id: str) -> DataFrame:
-    """Every account with its role or 'none', newest first; bishops only.
-
-    A viewer who is not a bishop gets no rows.
-    """
-    is_bishop = profiles.where((F.col("id") == viewer_id) & (F.col("role") == "bishop")).agg(
-        F.count(F.lit(1))).scalar()
-    users = profiles.where(is_bishop > 0)
-    return users.select("id", "email", "full_name", F.coalesce("role", F.lit("none")).alias("role"),
-                        "created_at").orderBy(F.desc("created_at"), "id")
-
-
 # Write policies: who may run each command on each table. Either the roles
 # listed, or every account with a profile whatever its role, or every
 # signed-in account. Tables or commands absent here are denied.
@@ -236,38 +224,3 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame, accounts: DataFra
     return c.select("change_id", "table_name", "command", "actor_id", "role",
                     F.when(reason.isNull(), F.lit("allowed")).otherwise(F.lit("denied")).alias("decision"),
                     reason.alias("reason"))
-
-
-def apply_role_changes(profiles: DataFrame, changes: DataFrame, viewer_id: str) -> tuple[DataFrame, DataFrame]:
-    """Apply role updates and deletions made by a bishop.
-
-    ``changes`` has change_id, at, profile_id, action ('update' or 'delete'),
-    role and full_name. Returns (next profiles, decisions). Only a bishop
-    may change roles; roles must be one of the eight; a NULL name keeps the
-    old one; nobody deletes their own account; the latest change per
-    profile (by time, then change_id) wins.
-    """
-    viewer_role = profiles.where(F.col("id") == viewer_id).agg(F.max("role")).scalar()
-    c = changes.withColumn("_viewer_role", viewer_role)
-    known = profiles.select(F.col("id").alias("profile_id"), F.lit(True).alias("_exists"))
-    c = c.join(known, "profile_id", "left")
-    reason = (F.when(~F.coalesce(F.col("_viewer_role") == "bishop", F.lit(False)), F.lit("not bishop"))
-              .when(F.col("_exists").isNull(), F.lit("unknown profile"))
-              .when((F.col("action") == "delete") & (F.col("profile_id") == F.lit(viewer_id)),
-                    F.lit("self deletion"))
-              .when((F.col("action") == "update") & ~F.coalesce(F.col("role").isin(*ROLES), F.lit(False)),
-                    F.lit("invalid role"))
-              .when(~F.col("action").isin("update", "delete"), F.lit("unknown action")))
-    decisions = c.select("change_id", "profile_id", "action", "role",
-                         F.when(reason.isNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("outcome"),
-                         reason.alias("reason"))
-    ok = decisions.where(F.col("outcome") == "applied").join(
-        changes.select("change_id", "at", F.col("full_name").alias("_name")), "change_id")
-    latest = ok.groupBy("profile_id").agg(F.max(F.struct("at", "change_id", "action", "role", "_name")).alias("w"))
-    p = profiles.join(latest, profiles.id == latest.profile_id, "left")
-    hit_update = F.col("w.action") == "update"
-    nxt = p.where(~F.coalesce(F.col("w.action") == "delete", F.lit(False))).select(
-        "id", F.when(hit_update, F.coalesce(F.col("w._name"), F.col("full_name"))).otherwise(F.col("full_name")).alias("full_name"),
-        "email", F.when(hit_update, F.col("w.role")).otherwise(F.col("role")).alias("role"),
-        "created_at", "org", "can_interview")
-    return nxt, decisions

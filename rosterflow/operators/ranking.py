@@ -45,3 +45,27 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str,
     for k in keys:
         same = same & F.col(f"_pk_{k}").eqNullSafe(F.col(k))
     return j.select(*df.columns, F.when(same, F.col(name)).alias(name), same.alias("_has_prev"))
+
+
+def latest_before(rows: DataFrame, events: DataFrame, key: str, order: list[str], values: list[str], within: Column) -> DataFrame:
+    """Add the ``values`` of the last of ``events`` before each row that has its ``key``, NULL if there is none.
+
+    Both have ``key`` and ``order``; an event in the same place as a row comes
+    after it. ``within`` cuts the order into slices, such as days. A key with
+    very many rows is spread over its slices, and only the last event of each
+    slice is carried on to the next ones.
+    """
+    names = [c for c in rows.columns if c not in (key, *order)]
+    both = rows.select(key, *order, F.struct(*names).alias("_row"), F.lit(None).alias("_event")).unionByName(
+        events.select(key, *order, F.lit(None).alias("_row"), F.struct(*values).alias("_event"))).withColumn("_slice", within)
+    inside = Window.partitionBy(key, "_slice").orderBy(*order, F.col("_event").isNotNull())
+    both = both.withColumn("_last", F.last("_event", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+    happened = F.when(F.col("_event").isNotNull(), F.struct(*order))
+    ends = both.groupBy(key, "_slice").agg(F.max_by("_event", happened).alias("_end"))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(F.col(key).alias("_key"), F.col("_slice").alias("_of"), F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    found = both.where(F.col("_row").isNotNull()).join(
+        carried, F.col(key).eqNullSafe(F.col("_key")) & F.col("_slice").eqNullSafe(F.col("_of")), "left")
+    last = F.coalesce("_last", "_carried")
+    return found.select(*[F.col(c) if c in (key, *order) else F.col(f"_row.{c}").alias(c) for c in rows.columns],
+                        *[last[v].alias(v) for v in values])

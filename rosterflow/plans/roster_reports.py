@@ -11,12 +11,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators import access, callings, edits, maps, quality, reports, review
+from rosterflow.operators import access, callings, edits, maps, quality, reports, review, roles
 from rosterflow.schemas import ASSIGNMENT_STATUSES
 from rosterflow.session import work_path
 from rosterflow.sources.mirror import mirror_action_counts, plan_mirror
 from rosterflow.sources.snapshots import write_snapshot
-from rosterflow.sources.tables import Tables
+from rosterflow.sources.tables import Tables, write_table
 
 # Reporting date used by the map and workflow reports unless given.
 REVIEW_DATE = date(2026, 9, 13)
@@ -180,8 +180,19 @@ def first_bishop(profiles: DataFrame) -> str | None:
 
 def account_list(spark: SparkSession, root: str, viewer_id: str | None = None) -> DataFrame:
     """Accounts newest first, as the bishop (smallest id) sees them by default."""
-    p = Tables(spark, root)["profiles"]
-    return access.list_users(p, viewer_id or first_bishop(p) or "")
+    t = Tables(spark, root)
+    return roles.list_users(t["accounts"], t["profiles"], viewer_id or first_bishop(t["profiles"]) or "")
+
+
+def role_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write accounts and profiles after all recorded requests about users; a decision for each request."""
+    out = out or work_path(spark, "roles")
+    t = Tables(spark, root)
+    about_users = t["write_requests"].where(F.col("table_name").isNull())
+    accounts, profiles, decisions = roles.apply_role_changes(t["accounts"], t["profiles"], about_users)
+    write_table(accounts, out, "accounts")
+    write_table(profiles, out, "profiles")
+    return decisions
 
 
 def follow_up_task_inserts(spark: SparkSession, root: str) -> DataFrame:
