@@ -17,7 +17,7 @@ from rosterflow.operators import merge, review
 from rosterflow.operators.households import household_rosters
 from rosterflow.operators.match import key_index, stored_fingerprints
 from rosterflow.operators.normalize import (
-    derive_marital_status, distinct_rows, normalize_export, parse_dates, parse_flags,
+    derive_marital_status, distinct_rows, latest_pull, normalize_export, parse_dates, parse_flags,
 )
 from rosterflow.plans.sync import (
     SUMMARY_COLUMNS, SyncInputs, SyncPlan, change_set_counts, sync_roster, write_change_set,
@@ -233,3 +233,26 @@ def pull_field_changes(spark: SparkSession, root: str, pull_at: datetime | None
 def record_history(spark: SparkSession, root: str) -> DataFrame:
     """Each person's unchanged stretches over all pulls."""
     return review.roster_history(Tables(spark, root)["export_rows"])
+
+
+def arrivals_to_review(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
+    """Stored people whom the records that a pull would insert may already be."""
+    p = plan_for(spark, root, pull_at, persist=False)
+    return review.new_arrivals(p.classified, p.inputs.members)
+
+
+def contact_edit_comparison(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
+    """Whether a pull confirms each pending contact edit, leaves it open or overwrites it."""
+    p = plan_for(spark, root, pull_at, persist=False)
+    return review.contact_edit_states(p.inputs.contact_changes, p.inputs.members, p.classified, p.pull_at)
+
+
+def blanked_fields(spark: SparkSession, root: str) -> DataFrame:
+    """How full each member field is in each pull, and which pulls blanked one."""
+    return review.blanked_columns(normalize_export(distinct_rows(Tables(spark, root)["export_rows"])))
+
+
+def values_to_recover(spark: SparkSession, root: str, pull_at: datetime | None = None) -> DataFrame:
+    """Earlier values of the dates and flags that a pull would blank."""
+    rows = Tables(spark, root)["export_rows"]
+    return review.recovered_values(rows, pull_at if pull_at is not None else latest_pull(rows))
