@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.identity import display_name, stable_id
+from rosterflow.operators.links import last_targets, linked_groups
 from rosterflow.operators.match import is_friend
 from rosterflow.operators.merge import contact_field_value
 from rosterflow.operators.ranking import with_previous
 from rosterflow.schemas import (
     CONTACT_FIELDS, FLAGGED_STATUS, HOUSEHOLD_COLUMNS, HOUSEHOLD_STATUSES, MEMBER_STATUSES,
 )
+from rosterflow.session import materialize
 
 
 def apply_contact_edits(members: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,33 +109,58 @@ def merge_duplicates(members: DataFrame, pairs: DataFrame, children: dict[str, t
     """Merge reviewed (keep_id, drop_id) pairs.
 
     The kept row takes the dropped row's identity name, the dropped row is
-    removed, and every child row naming the dropped id is re-pointed.
+    removed, and every child row naming the dropped id is re-pointed. When a kept
+    row is itself dropped by another pair, the last one of the chain is kept;
+    pairs that drop each other in a circle are not merged.
     ``children`` maps a table name to (DataFrame, member id column). Returns
     (next members, one row per pair with the re-pointed count, next child
     tables).
     """
-    p = pairs.select("keep_id", "drop_id").dropDuplicates(["drop_id"])
+    p = last_targets(pairs.select("keep_id", "drop_id").dropDuplicates(["drop_id"]), "drop_id", "keep_id")
     drop_names = members.select(F.col("id").alias("drop_id"), F.col("original_full_name").alias("new_original_full_name"))
     p = p.join(drop_names, "drop_id")
-    keep_new = p.groupBy("keep_id").agg(F.max("new_original_full_name").alias("_new_name"))
-    kept = members.join(p.select(F.col("drop_id").alias("id")), "id", "left_anti")
-    kept = kept.join(keep_new, kept.id == keep_new.keep_id, "left").select(*[
-        (F.coalesce(F.col("_new_name"), F.col(c)) if c == "original_full_name" else F.col(c)).alias(c)
-        for c in members.columns])
-    remap = p.select(F.col("drop_id").alias("_drop"), F.col("keep_id").alias("_keep"))
+    names = p.groupBy(F.col("keep_id").alias("id")).agg(F.max("new_original_full_name").alias("name"))
+    kept, counts, next_children = _merged(members, p.select("drop_id", "keep_id"), names, children)
+    return kept, p.join(counts, "drop_id", "left").select(
+        "keep_id", "drop_id", "new_original_full_name", F.coalesce("repointed", F.lit(0)).alias("repointed")), next_children
+
+
+def _merged(members: DataFrame, moves: DataFrame, names: DataFrame, children: dict[str, tuple[DataFrame, str]]
+            ) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """Members without ``moves.drop_id`` and with new identity names, child rows re-pointed to ``keep_id``, and their number by dropped id."""
+    kept = members.join(moves.select(F.col("drop_id").alias("id")), "id", "left_anti").join(names.select("id", "name"), "id", "left")
+    kept = kept.select(*[(F.coalesce("name", c) if c == "original_full_name" else F.col(c)).alias(c) for c in members.columns])
+    moves = moves.select(F.col("drop_id").alias("_drop"), F.col("keep_id").alias("_keep"))
     next_children, counts = {}, None
     for name, (df, col) in children.items():
-        j = df.join(remap, F.col(col) == F.col("_drop"), "left")
-        next_children[name] = j.select(*[
-            (F.coalesce(F.col("_keep"), F.col(c)) if c == col else F.col(c)).alias(c) for c in df.columns])
-        c = j.where(F.col("_drop").isNotNull()).groupBy(F.col("_drop").alias("drop_id")).agg(
-            F.count(F.lit(1)).alias("n"))
-        counts = c if counts is None else counts.unionByName(c)
-    per_drop = counts.groupBy("drop_id").agg(F.sum("n").alias("repointed"))
-    report = p.join(per_drop, "drop_id", "left").select(
-        "keep_id", "drop_id", "new_original_full_name",
-        F.coalesce(F.col("repointed"), F.lit(0)).cast("long").alias("repointed"))
-    return kept, report, next_children
+        j = df.join(moves, F.col(col) == F.col("_drop"), "left")
+        next_children[name] = j.select(*[(F.coalesce("_keep", c) if c == col else F.col(c)).alias(c) for c in df.columns])
+        n = j.where(F.col("_drop").isNotNull()).groupBy(F.col("_drop").alias("drop_id")).agg(F.count(F.lit(1)).alias("n"))
+        counts = n if counts is None else counts.unionByName(n)
+    return kept, counts.groupBy("drop_id").agg(F.sum("n").alias("repointed")), next_children
+
+
+def merge_duplicate_groups(members: DataFrame, pairs: DataFrame, children: dict[str, tuple[DataFrame, str]]
+                           ) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """Merge everybody whom approved pairs (member_a, member_b) link, also through others, into one member.
+
+    The member with the smallest id stays and takes the identity name of the one
+    the export showed last. Friends only count for either if a group has no one
+    else. Returns like ``merge_duplicates``; child rows that become equal but for
+    their id, such as one minister's assignments to one household, stay for the
+    caller to judge.
+    """
+    groups = linked_groups(pairs, "member_a", "member_b")
+    people = groups.join(members.select("id", is_friend().alias("friend"), "lcr_last_seen_at",
+                                        F.coalesce("original_full_name", "full_name").alias("name")), "id")
+    newest = F.struct("friend", F.col("lcr_last_seen_at").isNull(), -F.unix_micros("lcr_last_seen_at"), "id")
+    chosen = people.groupBy("group").agg(F.min(F.struct("friend", "id")).alias("k"), F.min_by("name", newest).alias("name"))
+    moves = materialize(people.select("id", "group").join(chosen, "group").select(
+        F.col("id").alias("drop_id"), F.col("k.id").alias("keep_id"), F.col("name").alias("original_full_name")).where("drop_id != keep_id"))
+    names = moves.select(F.col("keep_id").alias("id"), F.col("original_full_name").alias("name")).distinct()
+    kept, counts, next_children = _merged(members, moves, names, children)
+    return kept, moves.join(counts, "drop_id", "left").select(
+        "drop_id", "keep_id", "original_full_name", F.coalesce("repointed", F.lit(0)).alias("repointed")), next_children
 
 
 def promote_friends(members: DataFrame, households: DataFrame, as_of: datetime

@@ -242,6 +242,30 @@ def probable_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return review.duplicate_members(Tables(spark, root)["members"])
 
 
+#: Tables that name members, and the column in which they do.
+MEMBER_REFERENCES = {"contact_changes": "member_id", "visits": "member_id", "tasks": "member_id",
+                     "ministering_assignments": "minister_member_id", "calling_assignments": "member_id"}
+
+
+def merged_duplicates(spark: SparkSession, root: str, pairs: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Write members and the tables that name them with all duplicates merged; one row for each member who went.
+
+    ``pairs`` (member_a, member_b) are those approved, by default all probable ones.
+    """
+    out = out or work_path(spark, "merged")
+    t = Tables(spark, root)
+    children = {name: (t[name], column) for name, column in MEMBER_REFERENCES.items()}
+    members, report, tables = edits.merge_duplicate_groups(
+        t["members"], review.duplicate_members(t["members"]) if pairs is None else pairs, children)
+    once = ["minister_member_id", "household_id", "assignment_type"]
+    ministering = tables["ministering_assignments"]
+    tables["ministering_assignments"] = ministering.groupBy(*once).agg(
+        F.min_by(F.struct(*[c for c in ministering.columns if c not in once]), "id").alias("r")).select(*once, "r.*").select(*ministering.columns)
+    for name, df in {"members": members, **tables}.items():
+        write_table(df, out, name)
+    return report
+
+
 def interviewer_names(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return callings.resolve_interviewers(t["calling_assignments"], t["profiles"])
