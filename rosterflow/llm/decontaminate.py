@@ -32,7 +32,7 @@ def select_prints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words:
     Windows in a row that keep the same hash give one row; word numbers count over all documents.
     """
     gram = min(GRAM, size)
-    word_hash = hasher.spans(hasher.sums(data), starts, ends)
+    word_hash = hasher.words(data, starts, ends)
     hashes = hasher.every(hasher.sums(word_hash), gram)
     at = window_minima(hashes, size - gram + 1)
     # Windows that would reach over the end of a document are no windows.

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.texts import byte_set, text_bytes, text_chunks, typed
+from rosterflow.llm.texts import byte_set, shipped, text_bytes, text_chunks, typed
 
-#: Of each language at most so many texts, none longer than this many bytes, are learned from.
-SAMPLE, SAMPLE_BYTES = 400, 20_000
+#: Of each language at most so many texts are learned from.
+SAMPLE = 400
 LANDMARKS = 32
 RIDGE = 0.1
 UNKNOWN = "und"
@@ -51,6 +51,11 @@ def present(data: np.ndarray, offsets: np.ndarray, column: np.ndarray, width: in
     return out
 
 
+def strings_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The strings that stand in a single text, by number."""
+    return np.flatnonzero(present(data, offsets, np.arange(STRINGS), STRINGS + 1)[0, :-1]).astype(np.int32)
+
+
 @dataclass
 class LanguageModel:
     """Landmark texts as strings by column, and what their similarities say for each language."""
@@ -69,18 +74,21 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: list[str], languages: list[str]) -> LanguageModel:
+        return cls.of_strings([strings_of(*text_bytes(pa.array([t]))) for t in texts], languages)
+
+    @classmethod
+    def of_strings(cls, texts: list[np.ndarray], languages: list[str]) -> LanguageModel:
+        """Learn from the strings that each text holds."""
         names = sorted(set(languages))
         label = np.searchsorted(names, languages)
         chosen = np.concatenate([np.flatnonzero(label == k)[:LANDMARKS] for k in range(len(names))])
-        data, offsets = text_bytes(pa.array(texts))
-        some, ends = text_bytes(pa.array([texts[i] for i in chosen]))
-        every = np.zeros(STRINGS, bool)
-        for i in range(len(chosen)):
-            every |= present(some[ends[i]:ends[i + 1]], np.array([0, ends[i + 1] - ends[i]]), np.arange(STRINGS), STRINGS + 1)[0, :-1]
-        known = np.flatnonzero(every)
+        known = np.unique(np.concatenate([texts[i] for i in chosen]))
         column = np.full(STRINGS, len(known), np.int32)
         column[known] = np.arange(len(known))
-        seen = present(data, offsets, column, len(known) + 1)
+        seen = np.zeros((len(texts), len(known) + 1), bool)
+        for row, strings in zip(seen, texts):
+            row[column[strings]] = True
+        seen[:, -1] = False
         marks = seen[chosen].astype(np.float32)
         marks = (marks / np.sqrt(np.maximum(marks.sum(axis=1, keepdims=True), 1))).T
         value, vector = np.linalg.eigh(cls.similarities(seen[chosen], marks).astype(np.float64))
@@ -102,14 +110,26 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, may_learn: Column, sample: int = SAMPLE) -> LanguageModel | None:
-    """Fit on at most ``sample`` labelled texts of each language, those with the smallest hash of ``doc_id``."""
-    labelled = docs.where(may_learn & F.col("lang").isNotNull() & F.octet_length("text").between(1, SAMPLE_BYTES))
+    """Fit on at most ``sample`` labelled texts of each language, those with the smallest hash of ``doc_id``.
+
+    Of each text only the strings that it holds are gathered, which are few
+    however long it is.
+    """
+    labelled = docs.where(may_learn & F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = (labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
            .select("doc_id").distinct())
-    rows = (labelled.select("doc_id", "lang", F.col("text").cast("string").alias("text")).join(F.broadcast(ids), "doc_id")
-            .orderBy("doc_id", "text").collect())
-    return LanguageModel.fit([r.text for r in rows], [str(r.lang) for r in rows]) if rows else None
+
+    def read(batches):
+        for rows, data, offsets in text_chunks(batches):
+            strings = [strings_of(data[a:b], np.array([0, b - a])) for a, b in zip(offsets, offsets[1:])]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("lang"), pa.array(strings, pa.list_(pa.int32()))],
+                                             ["doc_id", "lang", "strings"])
+
+    rows = (labelled.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+            .join(F.broadcast(ids), "doc_id").mapInArrow(read, typed(docs, "doc_id") + ", lang string, strings array<int>")
+            .orderBy("doc_id", "strings").collect())
+    return LanguageModel.of_strings([np.array(r.strings, np.int32) for r in rows], [r.lang for r in rows]) if rows else None
 
 
 def identify_languages(docs: DataFrame, may_learn: Column, sample: int = SAMPLE, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -119,10 +139,10 @@ def identify_languages(docs: DataFrame, may_learn: Column, sample: int = SAMPLE,
     judges by the text alone. A text that is NULL or has no letter gets ``und``
     and score 0, as all do if there is nothing to learn from.
     """
-    fitted = docs.sparkSession.sparkContext.broadcast(learn_languages(docs, may_learn, sample))
+    fitted = shipped(docs.sparkSession, learn_languages(docs, may_learn, sample))
 
     def run(batches):
-        model = fitted.value
+        model = fitted()
         names = np.array([*(model.languages if model else []), UNKNOWN], object)
         for rows, data, offsets in text_chunks(batches, size=1 << 18):
             letters = np.concatenate(([0], np.cumsum(ASCII_LETTERS[data])))[offsets]

@@ -40,7 +40,7 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> tupl
     out[at[:-1]] = START
     body = np.ones(len(out), bool)
     body[at[:-1]] = body[at[1:] - 1] = False
-    out[body] = hasher.spans(hasher.sums(data), starts, ends)
+    out[body] = hasher.words(data, starts, ends)
     return out, at
 
 

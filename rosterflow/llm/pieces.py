@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.spans import SpanCodes
-from rosterflow.llm.texts import gather, list_column, row_groups, text_chunks, typed
+from rosterflow.llm.texts import gather, list_column, row_groups, shipped, text_chunks, typed
 
 SPACE = "▁"
 #: Stretches of more characters, and those with several spaces, are merged one pair at a time.
@@ -246,10 +246,10 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     empty text has the end id only. Other columns are ignored, and repeated rows
     each give one.
     """
-    model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
+    model = shipped(docs.sparkSession, PieceModel(model_path))
 
     def run(batches):
-        pieces = model.value
+        pieces = model()
         codes = SpanCodes(pieces.encode_spans)
         nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
         # A character that never follows another in a piece starts a stretch of its own.
@@ -290,13 +290,13 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Adds ``text``, the text that the ids in ``tokens`` stand for, as the sentencepiece library decodes it."""
-    model = encoded.sparkSession.sparkContext.broadcast(PieceModel(model_path, encodes=False))
+    model = shipped(encoded.sparkSession, PieceModel(model_path, encodes=False))
 
     def run(batches):
         from sentencepiece import SentencePieceProcessor
 
-        library = SentencePieceProcessor(model_proto=model.value.proto)
-        surface = model.value.surface
+        pieces = model()
+        library, surface = SentencePieceProcessor(model_proto=pieces.proto), pieces.surface
         flat = np.frombuffer(b"".join(surface), np.uint8)
         size = np.array([len(s) for s in surface])
         first = np.cumsum(size) - size

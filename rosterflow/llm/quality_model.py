@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.texts import SPACED_WORDS, SpanHasher, byte_set, find_words, gather, text_chunks, typed
+from rosterflow.llm.texts import SPACED_WORDS, SpanHasher, byte_set, find_words, gather, shipped, text_chunks, typed
 
 #: At most so many labelled documents are learned from.
 SAMPLE = 20_000
@@ -132,10 +132,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, may_learn: Column, sample:
     highest counts. NULL and empty texts are scored by their size; without
     labels every score is 0.5.
     """
-    fitted = docs.sparkSession.sparkContext.broadcast(learn_quality(docs, labels, may_learn, sample))
+    fitted = shipped(docs.sparkSession, learn_quality(docs, labels, may_learn, sample))
 
     def run(batches):
-        model, hasher = fitted.value, SpanHasher()
+        model, hasher = fitted(), SpanHasher()
         for rows, data, offsets in text_chunks(batches):
             score = model(statistics(data, offsets, hasher)) if model else np.full(len(rows), 0.5)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(score)], ["doc_id", "score"])

@@ -202,7 +202,8 @@ def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
     return settled.union(compared)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...] = ("doc_id",),
+                   whole_characters: bool = False) -> DataFrame:
     """Texts without the bytes that repeat an earlier string of ``length`` bytes.
 
     Returns the columns ``keep``, ``n_bytes``, ``n_removed``, ``spans`` (begin and end of
@@ -211,7 +212,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...]
     in the same document; strings don't reach over documents. Repeated rows
     count as one document, each with its result; documents with one id and
     different texts follow each other in some fixed order; those without an id
-    come last. A NULL text is empty.
+    come last. A NULL text is empty. With ``whole_characters`` a character that a
+    repeat covers in part goes as a whole, so that ``kept`` is text again.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     last = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text), 2)
@@ -228,7 +230,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...]
             depth = np.zeros(len(data) + len(offsets), np.int32)
             # One more place for each document keeps its end apart from the next one's start.
             for name, by in (("begin", 1), ("end", -1)):
-                np.add.at(depth, offsets[doc] + doc + fields.field(name).to_numpy(), by)
+                at = offsets[doc] + fields.field(name).to_numpy()
+                for _ in range(3 if whole_characters else 0):  # a character has at most three bytes after its first
+                    inner = (at < offsets[doc + 1]) & (data[np.minimum(at, len(data) - 1)] & 0xC0 == 0x80)
+                    at = at - by * inner
+                np.add.at(depth, at + doc, by)
             gone = np.cumsum(depth) > 0
             low, high = np.flatnonzero(gone[1:] & ~gone[:-1]) + 1, np.flatnonzero(gone[:-1] & ~gone[1:]) + 1
             if len(gone) and gone[0]:

@@ -32,7 +32,7 @@ class SpanCodes:
         """Ids of all these stretches in order, and how many each has."""
         if len(self.known) > REMEMBERED:
             self._forget()
-        hashes, where, back = np.unique(self.hasher.spans(self.hasher.sums(data), starts, ends),
+        hashes, where, back = np.unique(self.hasher.words(data, starts, ends),
                                         return_index=True, return_inverse=True)
         at = np.searchsorted(self.known, hashes)
         new = np.ones(len(hashes), bool)

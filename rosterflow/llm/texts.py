@@ -13,10 +13,12 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHUNK_BYTES = 1 << 19
+LONG = 128
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 
@@ -125,6 +127,17 @@ class SpanHasher:
     def spans(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((sums[ends] - sums[starts]) * self.inverses[starts])
 
+    def words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of words or stretches of ``data`` that stand for them.
+
+        Long texts made of two strings in a certain pattern can have equal
+        polynomials, so stretches from LONG bytes on are hashed byte by byte.
+        """
+        out = self.spans(self.sums(data), starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG):
+            out[i] = xxhash.xxh3_64_intdigest(data[starts[i]:ends[i]].tobytes())
+        return out
+
     def every(self, sums: np.ndarray, size: int) -> np.ndarray:
         """Hashes of all spans of ``size`` elements."""
         n = max(len(sums) - size, 0)
@@ -139,6 +152,10 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(([0], change + 1)), np.concatenate((change, [len(values) - 1]))
 
 
+#: Positions that one search for minima can tell apart.
+POSITIONS = 1 << 28
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each window of ``width`` hashes, the position of its leftmost smallest one.
 
@@ -148,8 +165,9 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     n = len(hashes) - width + 1
     if n <= 0:
         return np.zeros(0, np.int64)
-    if len(hashes) >= 1 << 28:
-        raise ValueError("a chunk holds fewer than 2**28 positions")
+    if len(hashes) >= POSITIONS:  # positions and hashes share 64 bits, so a longer array goes in overlapping parts
+        step = POSITIONS // 2
+        return np.concatenate([window_minima(hashes[i:i + min(step, n - i) + width - 1], width) + i for i in range(0, n, step)])
     low = np.uint64((1 << 28) - 1)
     keys = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
     size = 1

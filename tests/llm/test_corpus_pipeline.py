@@ -33,3 +33,21 @@ def test_contaminated_rows_go_by_their_text_not_their_id(spark, tmp_path):
     left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
     assert left.columns == docs.columns
     assert {(r.doc_id, r.text) for r in left.collect()} == {r for r in rows if r[1] != item}
+
+
+def test_source_characters_ids_and_columns_survive(spark, tmp_path):
+    """Made-up rows: a replacement character in the source, a cut inside a character, two texts under one id, columns named like the operators' own."""
+    prose = lambda k: " ".join(f"word{(i * i + k * 7919) % 9973}" for i in range(60))
+    rows = [(1, prose(1)), (3, prose(1)), (3, "� own text � " + prose(2)), (4, "ñ" * 100), (5, "x�é" + "ñ" * 100 + "é�"), (None, prose(4))]
+    names = ["score", "lang_pred", "spans", "kept", "place", "tag", "items", "n_words", "row", "other_columns", "n hit"]
+    docs = spark.createDataFrame([(i, t, "en", *range(len(names))) for i, t in rows], ["doc_id", "text", "lang", *names])
+    spark.createDataFrame([(1, prose(9))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, str(tmp_path))
+        assert after.columns == docs.columns
+        rows = after.collect()
+        assert all(tuple(r)[3:] == tuple(range(len(names))) for r in rows)
+        docs = spark.createDataFrame(rows, docs.schema)
+    # The last "é" begins with the same byte as "ñ", so the repeat ends inside it.
+    assert {(r.doc_id, r.text) for r in rows} == {
+        (1, prose(1)), (3, "� own text � " + prose(2)), (4, "ñ"), (5, "x�é�"), (None, prose(4))}
