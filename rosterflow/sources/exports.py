@@ -16,7 +16,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from typing import BinaryIO
 from urllib.parse import unquote
 from xml.etree import ElementTree as ET
@@ -38,7 +38,8 @@ _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL_NS = {"r": "http://schemas.openxmlformats.org/package/2006/relationships"}
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
-_EXCEL_EPOCH = date(1899, 12, 30)
+# Day 0 of a workbook, and of one that counts from 1904.
+_EPOCHS = {False: date(1899, 12, 30), True: date(1904, 1, 1)}
 # A batch of rows ends at so many rows or characters.
 BATCH_ROWS, BATCH_CHARS = 10_000, 16 << 20
 
@@ -100,15 +101,15 @@ def _text_of(el: ET.Element) -> str:
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
-    """Indexes of cell styles that display dates."""
+    """Indexes of cell styles that display dates or times."""
     try:
         root = ET.fromstring(z.read("xl/styles.xml"))
     except KeyError:
         return set()
     custom = {}
     for nf in root.iterfind("m:numFmts/m:numFmt", _NS):
-        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", nf.get("formatCode", "")).lower()
-        custom[int(nf.get("numFmtId"))] = bool(re.search(r"[dmy]", code)) and "h" not in code
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]|[\\_*].', "", nf.get("formatCode", "")).lower()
+        custom[int(nf.get("numFmtId"))] = bool(re.search(r"[dmyhs]", code)) and "general" not in code
     out = set()
     for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)):
         fid = int(xf.get("numFmtId", "0"))
@@ -117,15 +118,13 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def _number_text(v: str, is_date: bool) -> str:
+def _number_text(v: str, epoch: date | None) -> str:
+    """A number as text; with the workbook's ``epoch`` its date, whatever the time of day, or a time alone."""
     x = float(v)
-    if is_date:
-        whole = int(x)
-        d = _EXCEL_EPOCH + timedelta(days=whole)
-        frac = x - whole
-        if frac == 0:
-            return d.isoformat()
-        return (datetime(d.year, d.month, d.day) + timedelta(seconds=round(frac * 86400))).isoformat(" ")
+    if epoch is not None:
+        if 0 <= x < 1:
+            return str(timedelta(seconds=round(x * 86400)))
+        return (epoch + timedelta(days=int(x // 1))).isoformat()
     if x.is_integer() and "e" not in v.lower():
         return str(int(x))
     return v
@@ -148,7 +147,8 @@ def xlsx_rows(content: bytes | BinaryIO, sheet: str | None = None) -> tuple[str,
     """(sheet name, numbered rows) of the named or active worksheet.
 
     Formulas give their cached values; numbers in date styles become ISO
-    dates; whole numbers have no fraction.
+    dates without their time of day; whole numbers have no fraction. Rows and
+    cells that don't say where they stand follow the ones before.
     """
     z = zipfile.ZipFile(_stream(content))
     wb = ET.fromstring(z.read("xl/workbook.xml"))
@@ -172,12 +172,18 @@ def xlsx_rows(content: bytes | BinaryIO, sheet: str | None = None) -> tuple[str,
     except KeyError:
         shared = []
     date_styles = _date_styles(z)
+    settings = wb.find("m:workbookPr", _NS)
+    epoch = _EPOCHS[settings is not None and settings.get("date1904") in ("1", "true")]
     data = z.open(part)
 
     def rows() -> Iterator[tuple[int, list[str | None]]]:
+        number = 0
         for el in _elements(data, "row"):
+            number = int(el.get("r", number + 1))
             cells: dict[int, str] = {}
+            at = -1
             for c in el.iterfind("m:c", _NS):
+                at = _col_index(c.get("r")) if c.get("r") else at + 1
                 t = c.get("t", "n")
                 v = c.find("m:v", _NS)
                 if t == "inlineStr":
@@ -192,11 +198,11 @@ def xlsx_rows(content: bytes | BinaryIO, sheet: str | None = None) -> tuple[str,
                 elif t in ("str", "e"):
                     val = v.text
                 else:
-                    val = _number_text(v.text, int(c.get("s", "0")) in date_styles)
+                    val = _number_text(v.text, epoch if int(c.get("s", "0")) in date_styles else None)
                 if val is not None:
-                    cells[_col_index(c.get("r"))] = val
+                    cells[at] = val
             width = max(cells) + 1 if cells else 0
-            yield int(el.get("r")), [cells.get(i, "") for i in range(width)]
+            yield number, [cells.get(i, "") for i in range(width)]
 
     return name, rows()
 
@@ -233,7 +239,7 @@ def decode_export(path: str, content: bytes | BinaryIO, sheet: str | None,
         raise ExportReadError(f"cannot read export file {name}: {err}") from err
 
 
-def _store_of(path: str):
+def store_of(path: str):
     """The file system that holds a path, and the path there; fails for stores that only Spark reads."""
     from pyarrow.fs import FileSystem, LocalFileSystem
 
@@ -272,7 +278,7 @@ def read_exports(spark: SparkSession, path: str, sheet: str | None = None,
     cols = list(columns)
     try:
         for row in files.select("path").limit(1).collect():
-            _store_of(row["path"])
+            store_of(row["path"])
         streamed = True
     except Exception:
         streamed = False
@@ -284,7 +290,7 @@ def read_exports(spark: SparkSession, path: str, sheet: str | None = None,
                     yield from decode_export(p, bytes(content), sheet, cols)
                 continue
             for p in batch["path"]:
-                store, place = _store_of(p)
+                store, place = store_of(p)
                 with store.open_input_file(place) as file:
                     yield from decode_export(p, file, sheet, cols)
 

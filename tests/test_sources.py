@@ -165,6 +165,35 @@ def test_file_manifest_checksums(spark, tmp_path):
     assert [(r.path, r.md5, r.size) for r in rows] == [("sub/f.bin", hashlib.md5(b"hello").hexdigest(), 5)]
 
 
+def test_file_manifest_of_odd_names(spark, tmp_path):
+    folder = tmp_path / "it's a folder"
+    (folder / "sub dir").mkdir(parents=True)
+    files = {"sub dir/o'ne 100%.bin": b"x" * 9_000_000, "plain": b"a", "ünï#code": b"?"}
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    rows = file_manifest(spark, str(folder), "source").collect()
+    assert {r.path: (r.md5, r.size) for r in rows} == {n: (hashlib.md5(c).hexdigest(), len(c)) for n, c in files.items()}
+
+
+def test_dates_of_workbooks(tmp_path):
+    """Made-up workbooks: times of day, custom formats, days counted from 1904, and cells without a position."""
+    from rosterflow.sources.exports import xlsx_rows
+
+    formats = ["General", "d mmm yyyy hh:mm", '[$-409]yyyy\\-mm\\-dd;@', "h:mm", '0.0" days"', "[Red]0"]
+    styles = ('<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><numFmts>' + "".join(
+        f'<numFmt numFmtId="{170 + i}" formatCode="{f.replace(chr(34), "&quot;")}"/>' for i, f in enumerate(formats))
+        + "</numFmts><cellXfs>" + "".join(f'<xf numFmtId="{n}"/>' for n in [*range(170, 176), 22]) + "</cellXfs></styleSheet>")
+    cells = "".join(f'<c s="{s}"><v>{v}</v></c>' for s, v in [(0, 40619.5), (1, 40619.5), (2, 40619), (3, 0.25), (4, 3), (5, 7), (6, 40619.75)])
+    _xlsx(tmp_path / "a.xlsx", [("S", f'<row>{cells}</row><row r="5"><c r="C5"><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>')])
+    for name, old, new in (("b", "<bookViews>", "<bookViews>"), ("c", "<bookViews>", '<workbookPr date1904="1"/><bookViews>')):
+        with zipfile.ZipFile(tmp_path / "a.xlsx") as source, zipfile.ZipFile(tmp_path / f"{name}.xlsx", "w") as z:
+            for part in source.namelist():
+                z.writestr(part, styles if part == "xl/styles.xml" else source.read(part).decode().replace(old, new))
+    rows = list(xlsx_rows((tmp_path / "b.xlsx").read_bytes())[1])
+    assert rows == [(1, ["40619.5", "2011-03-17", "2011-03-17", "6:00:00", "3", "7", "2011-03-17"]), (5, ["", "", "1", "2"]), (6, ["3"])]
+    assert list(xlsx_rows((tmp_path / "c.xlsx").read_bytes())[1])[0][1][1:3] == ["2015-03-18", "2015-03-18"]
+
+
 def test_a_cell_of_any_length_is_read():
     from rosterflow.sources.exports import csv_rows
 
