@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterflow.sources.json_ranges import RANGE_BYTES, json_records
+
 
 def _as_text(schema: T.StructType) -> T.StructType:
     """The schema with timestamps and dates read as text, cast afterwards.
@@ -39,6 +41,16 @@ def load_json_dump(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return bare.unionByName(inner)
 
 
+def load_large_json_dump(spark: SparkSession, path: str, schema: T.StructType, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Like ``load_json_dump``, but each file is read by as many tasks as it has ranges of ``range_bytes``.
+
+    For files of many GB in a store that Arrow can open.
+    """
+    rows = json_records(spark, path, range_bytes)
+    return rows.select("source_path", F.from_json("record", _as_text(schema), {"mode": "FAILFAST"}).alias("r")).select(
+        "source_path", *_typed(rows, schema, "r."))
+
+
 def expand_records(df: DataFrame, column: str, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
     """One row per element of a JSON array of records held in ``column``.
 
