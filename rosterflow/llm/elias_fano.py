@@ -63,6 +63,24 @@ class Pointers:
         return first, self._zero(nodes) - nodes
 
 
+class Marked:
+    """Some positions of a sequence, a bit for each, and how many are marked before each 64 of them."""
+
+    def __init__(self, bits: np.ndarray, before: np.ndarray):
+        self.bits, self.before = bits, before
+
+    @classmethod
+    def of(cls, flags: np.ndarray) -> Marked:
+        bits = np.packbits(np.append(flags, np.zeros(-len(flags) % 64, bool)), bitorder="little").view("<u8")
+        before = np.cumsum(np.bitwise_count(bits), dtype=np.int64) - np.bitwise_count(bits)
+        return cls(bits, before.astype(np.uint32 if len(flags) < 1 << 32 else np.int64))
+
+    def find(self, at: np.ndarray) -> np.ndarray:
+        """How many marked positions stand before each of these, or -1 for those that aren't marked."""
+        word, bit = self.bits[at >> 6], np.uint64(1) << (at & 63).astype(np.uint64)
+        return np.where(word & bit, self.before[at >> 6].astype(np.int64) + np.bitwise_count(word & (bit - np.uint64(1))), -1)
+
+
 class Increasing(Pointers):
     """A strictly increasing sequence of 64-bit numbers in Elias-Fano form.
 
@@ -84,6 +102,11 @@ class Increasing(Pointers):
         tree = Pointers.of(rest, int(rest[-1]) + 1 if n else 0)
         return cls(low, tree.bits, tree.zeros)
 
+    def values(self) -> np.ndarray:
+        """All numbers, in order."""
+        ones = np.flatnonzero(np.unpackbits(self.bits.view(np.uint8), bitorder="little"))
+        return (ones - np.arange(len(ones))).astype(np.uint64) << self.shift | self._low(np.arange(len(ones)))
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """The index of each value, or -1."""
         out = np.full(len(values), -1, np.int64)

@@ -1,34 +1,45 @@
 """A language model of a corpus in searchable files, and scores of texts by it.
 
-The model counts runs of up to ``ORDER`` words. It is a tree: words, for each
+The model knows runs of up to ``ORDER`` words. It is a tree: words, for each
 word those that follow it, for each such pair those that follow the pair, and
-so on. It is cut by the hash of the first word into files in a shared folder.
+so on. It is cut by the first word into files in a shared folder; runs that
+begin with a very frequent word are dealt out by their second word instead.
 Each level lists its words in the order of their parents, with Elias-Fano
 pointers from a node to the range of its followers, so a search only looks
-there. Scoring tasks map the files into memory and walk down the tree from all
-words of many texts at once.
+there. Frequent words are written as numbers of two bytes. Smoothed
+probabilities are rounded to ``STEPS`` steps, and those of runs that occurred
+only once follow from the run before and take no room. Scoring tasks map the
+files into memory and walk down the tree from all words of many texts at once.
 """
 
 from __future__ import annotations
 
 import json
+import pickle
 import uuid
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.elias_fano import Increasing, Pointers, search
-from rosterflow.llm.texts import LOWER, SPACED_WORDS, SpanHasher, find_words, spread, text_chunks, typed
-from rosterflow.session import work_path
+from rosterflow.llm.elias_fano import Increasing, Marked, Pointers, search
+from rosterflow.llm.texts import LOWER, SPACED_WORDS, SpanHasher, find_words, shipped, spread, text_chunks, typed
+from rosterflow.session import materialize, work_path
 
 #: Words in the longest runs that are counted.
 ORDER = 5
+#: Steps between the smallest and the greatest probability of a level.
+STEPS = 255
 #: Texts of about so many bytes share one look-up.
 BLOCK_BYTES = 8 << 20
 #: What stands before and after the words of a text.
 START, END = np.uint64(1), np.uint64(2)
+#: The number of every word that has none of its own; its hash tells it from others.
+RARE = 0xFFFF
+#: The part of all texts from which frequent words are found. It only decides how the model is stored, not what it holds.
+LOOKED_AT = 0.05
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -45,8 +56,8 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> tupl
 
 
 def codes_of(words: np.ndarray) -> np.ndarray:
-    """What tells a word from others that follow the same words."""
-    return (words & np.uint64(0xFFFFFFFF)).astype("<u4")
+    """What tells a word without a number from others that follow the same words."""
+    return words.astype(np.uint32)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -66,136 +77,319 @@ def discount(once: int, twice: int) -> float:
     return once / (once + 2 * twice) if once and twice else 0.75
 
 
+class Words:
+    """How words are written, and which file holds the runs that begin with them."""
+
+    def __init__(self, frequent: np.ndarray, hot: np.ndarray, parts: int):
+        """``frequent`` words in falling order get numbers; runs after ``hot`` ones are dealt out by their second word."""
+        self.order = np.argsort(frequent)
+        self.frequent, self.hot, self.parts = frequent[self.order], hot, parts
+
+    def numbers(self, names: np.ndarray) -> np.ndarray:
+        out = np.full(len(names), RARE, np.uint16)
+        at = np.searchsorted(self.frequent, names)
+        at[at == len(self.frequent)] = 0
+        if len(self.frequent):
+            known = self.frequent[at] == names
+            out[known] = self.order[at[known]]
+        return out
+
+    def homes(self, names: np.ndarray) -> np.ndarray:
+        """The part of each word: equal ranges of hashes, in order."""
+        return ((names >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)).astype(np.int64)
+
+    def split(self, names: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The positions of frequent first words, whose runs belong to the part of the next word."""
+        return np.flatnonzero(np.isin(names, self.hot)[word])
+
+
+def frequent_words(docs: DataFrame, parts: int) -> Words:
+    """Find words worth a short number, and those that would fill more than one part."""
+    def count(batches):
+        for tokens, _, _ in _blocks(batches, SpanHasher()):
+            names, amount = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": np.append(names, np.uint64(0)).view(np.int64), "n": np.append(amount, len(tokens))})
+
+    # Word 0 stands for all words together, so it comes first.
+    found = docs.sample(LOOKED_AT, 1).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(
+        F.desc("n"), (F.col("word") != 0), "word").limit(RARE + 1).toArrow()
+    words, amount = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    hot = words[1:][amount[1:] * parts > amount[:1]] if len(words) else words
+    return Words(words[1:], np.sort(hot[hot != END]), parts)
+
+
 class ModelPart:
-    """The words of one range of hashes and what follows them."""
+    """Some first words and what follows them."""
 
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.arrays = arrays
         self.words = Increasing(*(arrays[f"words.{k}"] for k in ("low", "bits", "zeros")))
 
     @staticmethod
-    def build(rows: list[tuple]) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
-        """Sum up the trees of many blocks of texts; the arrays to store, and the counts of each level without the start."""
-        words, codes, counts, sizes = zip(*rows)
-        names, node = np.unique(np.concatenate([np.frombuffer(w, "<u8") for w in words]), return_inverse=True)
+    def build(trees: list[dict]) -> tuple[dict[str, np.ndarray], list[np.ndarray], list[np.ndarray]]:
+        """Sum up the trees of many blocks of texts: the arrays to store, the counts of each level, and how many words follow its nodes."""
+        def joined(key):
+            return np.concatenate([t[key] for t in trees])
+
+        names, node = np.unique(joined("words"), return_inverse=True)
         packed = Increasing.of(names)
         arrays = {"words.low": packed.low, "words.bits": packed.bits, "words.zeros": packed.zeros}
-        totals = []
-        for level in range(len(counts[0])):
-            amount = np.concatenate([unpack(c[level]) for c in counts])
+        counts, kinds = [], []
+        for level in range(len(trees[0]["counts"])):
+            amount = np.concatenate([unpack(t["counts"][level]) for t in trees])
             if level:
-                parents = np.repeat(node, np.concatenate([unpack(s[level - 1]) for s in sizes]))
-                keys = (parents.astype(np.uint64) << np.uint64(32)) | np.concatenate([np.frombuffer(c[level - 1], "<u4") for c in codes])
-                tree, node = np.unique(keys, return_inverse=True)
-                pointers = Pointers.of((tree >> np.uint64(32)).astype(np.int64), len(totals[-1]))
-                arrays |= {f"{level}.codes": codes_of(tree), f"{level}.bits": pointers.bits, f"{level}.zeros": pointers.zeros}
-            total = np.bincount(node, amount, int(node.max(initial=-1)) + 1).astype(np.int64)
-            many = np.flatnonzero(total >= 255)
-            arrays |= {f"{level}.few": np.minimum(total, 255).astype(np.uint8), f"{level}.many": many, f"{level}.counts": total[many]}
-            totals.append(total)
-        return arrays, [totals[0][names != START], *totals[1:]]
-
-    def counts(self, level: int, nodes: np.ndarray) -> np.ndarray:
-        """How often the run of words that leads to each node occurred."""
-        out = self.arrays[f"{level}.few"][nodes].astype(np.int64)
-        many = np.flatnonzero(out == 255)
-        out[many] = self.arrays[f"{level}.counts"][np.searchsorted(self.arrays[f"{level}.many"], nodes[many])]
-        return out
+                parents = np.repeat(node, np.concatenate([unpack(t["sizes"][level - 1]) for t in trees]))
+                number = joined(f"{level}.low").astype(np.int64) | joined(f"{level}.high").astype(np.int64) << 8
+                rare, place = np.unique(joined(f"{level}.rare"), return_inverse=True)
+                number[number == RARE] += place
+                tree, node = np.unique(parents << 32 | number, return_inverse=True)
+                parents, number = tree >> 32, tree & 0xFFFFFFFF
+                pointers, odd = Pointers.of(parents, len(counts[-1])), Marked.of(number >= RARE)
+                arrays |= {f"{level}.numbers": np.minimum(number, RARE).astype(np.uint16), f"{level}.bits": pointers.bits,
+                           f"{level}.zeros": pointers.zeros, f"{level}.odd.bits": odd.bits, f"{level}.odd.before": odd.before,
+                           f"{level}.rare": rare[number[number >= RARE] - RARE]}
+                kinds.append(np.bincount(parents, minlength=len(counts[-1])))
+            counts.append(np.bincount(node, amount, int(node.max(initial=-1)) + 1).astype(np.int64))
+        return arrays, counts, kinds
+
+    def followers(self, level: int, nodes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many words follow each node of the level before, and which node is the wanted one, or -1."""
+        numbers, rare = self.arrays[f"{level}.numbers"], self.arrays[f"{level}.rare"]
+        odd = Marked(self.arrays[f"{level}.odd.bits"], self.arrays[f"{level}.odd.before"])
+
+        def held(at):
+            out = numbers[at].astype(np.uint64) << np.uint64(32)
+            far = np.flatnonzero(numbers[at] == RARE)
+            out[far] |= rare[odd.find(at[far])]
+            return out
 
-    def followers(self, level: int, nodes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many words follow each node of the level before, and which node is the one with this code, or -1."""
         first, last = Pointers(self.arrays[f"{level}.bits"], self.arrays[f"{level}.zeros"]).range(nodes)
-        return last - first, search(first, last, codes, self.arrays[f"{level}.codes"].__getitem__)
+        return last - first, search(first, last, wanted, held)
+
+    def seen(self, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which nodes occurred more than once, and where their values stand."""
+        at = Marked(self.arrays[f"{level}.again.bits"], self.arrays[f"{level}.again.before"]).find(nodes)
+        again = np.flatnonzero(at >= 0)
+        return again, at[again]
+
+    def word_counts(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word occurred, and how many different words followed it."""
+        out = np.ones((2, len(nodes)), np.int64)
+        again, at = self.seen(0, nodes)
+        out[0, again], out[1, again] = self.arrays["0.counts"][at], self.arrays["0.kinds"][at]
+        return out[0], out[1]
 
     @staticmethod
-    def dump(arrays: dict[str, np.ndarray], file) -> None:
+    def write(arrays: dict[str, np.ndarray], folder: str, name: str) -> str:
+        """Write arrays to a new file of the folder; its name."""
+        from pyarrow.fs import FileSystem
+
+        store, path = FileSystem.from_uri(folder)
+        store.create_dir(path, recursive=True)
+        name = f"{name}-{uuid.uuid4().hex}"
         head = json.dumps({k: [a.dtype.str, list(a.shape)] for k, a in arrays.items()}).encode()
-        file.write(len(head).to_bytes(8, "little") + head + bytes(-len(head) % 8))
-        for a in arrays.values():
-            file.write(a.tobytes() + bytes(-a.nbytes % 8))
+        with store.open_output_stream(f"{path}/{name}", compression=None) as file:
+            file.write(len(head).to_bytes(8, "little") + head + bytes(-len(head) % 8))
+            for a in arrays.values():
+                file.write(a.tobytes() + bytes(-a.nbytes % 8))
+        return name
 
     @classmethod
-    def open(cls, folder: str, name: str) -> ModelPart:
-        """Map a part into memory where the folder is mounted, else read it."""
+    def open(cls, folder: str, names: list[str]) -> ModelPart:
+        """Map the files of a part into memory where the folder is mounted, else read them."""
         from pyarrow.fs import FileSystem, LocalFileSystem
 
-        store, path = FileSystem.from_uri(f"{folder}/{name}")
-        if isinstance(store, LocalFileSystem):
-            data = np.memmap(path, np.uint8, "r")
-        else:
-            with store.open_input_file(path) as file:
-                data = np.frombuffer(file.read_buffer(), np.uint8)
-        size = int.from_bytes(data[:8].tobytes(), "little")
-        at, arrays = 8 + size + -size % 8, {}
-        for key, (kind, shape) in json.loads(data[8:8 + size].tobytes()).items():
-            length = int(np.prod(shape)) * np.dtype(kind).itemsize
-            arrays[key] = data[at:at + length].view(kind).reshape(shape)
-            at += length + -length % 8
+        arrays = {}
+        for name in names:
+            store, path = FileSystem.from_uri(f"{folder}/{name}")
+            if isinstance(store, LocalFileSystem):
+                data = np.memmap(path, np.uint8, "r")
+            else:
+                with store.open_input_file(path) as file:
+                    data = np.frombuffer(file.read_buffer(), np.uint8)
+            size = int.from_bytes(data[:8].tobytes(), "little")
+            at = 8 + size + -size % 8
+            for key, (kind, shape) in json.loads(data[8:8 + size].tobytes()).items():
+                length = int(np.prod(shape)) * np.dtype(kind).itemsize
+                arrays[key] = data[at:at + length].view(kind).reshape(shape)
+                at += length + -length % 8
         return cls(arrays)
 
 
-def build_model(docs: DataFrame, folder: str, order: int = ORDER) -> list[dict]:
+class Smoothing:
+    """How much each run gives up of its count for unseen ones, and how the shares that follow from it are stored.
+
+    ``kept``: what a run has of the count of the run without its last word.
+    ``given``: what all runs give up that begin with the same words. Both are
+    stored as steps of their logarithm, and so are off by half a step at most.
+    """
+
+    def __init__(self, less: list[float], most: list[int], steps: int):
+        self.less, self.steps = less, steps
+        # The logarithm of the smallest share that each level can have.
+        self.least = [0.0] + [float(np.log(min(d, 1 - d) / max(n, 2))) for d, n in zip(less[1:], most)]
+
+    def rounded(self, level: int, shares: np.ndarray) -> np.ndarray:
+        return np.rint(np.log(shares) / self.least[level] * self.steps).astype(np.min_scalar_type(self.steps))
+
+    def shares(self, level: int, stored: np.ndarray) -> np.ndarray:
+        return np.exp(stored * (self.least[level] / self.steps))
+
+    def weights(self, counts: list[np.ndarray], kinds: list[np.ndarray], word_kinds: np.ndarray) -> dict[str, np.ndarray]:
+        """What to store of nodes that occurred more than once: exact counts of words, rounded shares of longer runs."""
+        out = {}
+        for level, count in enumerate(counts):
+            again = count > 1
+            marks = Marked.of(again)
+            out |= {f"{level}.again.bits": marks.bits, f"{level}.again.before": marks.before}
+            if level == 0:
+                out |= {"0.counts": count[again], "0.kinds": word_kinds[again]}
+                continue
+            before = np.repeat(counts[level - 1], kinds[level - 1])
+            out[f"{level}.kept"] = self.rounded(level, (count[again] - self.less[level]) / before[again])
+            if level < len(kinds):
+                # An end has no followers; its value is never asked for.
+                out[f"{level}.given"] = self.rounded(level + 1, self.less[level + 1] * np.maximum(kinds[level][again], 1) / count[again])
+        return out
+
+    def follow(self, part: ModelPart, level: int, nodes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The wanted followers of nodes of the level before, or -1; what each keeps; and what its context gives up."""
+        kinds, found = part.followers(level, nodes, wanted)
+        less = self.less[level]
+        if level == 1:
+            count, kinds = part.word_counts(nodes)
+            given = less * kinds / count
+        else:
+            given = np.full(len(nodes), less)
+            again, at = part.seen(level - 1, nodes)
+            given[again] = self.shares(level, part.arrays[f"{level - 1}.given"][at])
+        known = np.flatnonzero(found >= 0)
+        kept = np.zeros(len(nodes))
+        kept[known] = (1 - less) / less * given[known] / kinds[known]
+        again, at = part.seen(level, found[known])
+        kept[known[again]] = self.shares(level, part.arrays[f"{level}.kept"][at])
+        return found, kept, given
+
+
+def squeezed(value) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(value, 5))
+
+
+def unsqueezed(data: bytes):
+    return pickle.loads(zstandard.ZstdDecompressor().decompress(data))
+
+
+class Model:
+    """What tasks need to find their way in the files: all but the runs themselves."""
+
+    def __init__(self, folder: str, files: dict[int, list[str]], words: Words, hot_counts: np.ndarray, tokens: int, kinds: int, smoothing: Smoothing):
+        self.folder, self.files, self.words, self.hot_counts = folder, files, words, hot_counts
+        self.tokens, self.kinds, self.smoothing = tokens, kinds, smoothing
+
+
+def block_trees(tokens: np.ndarray, at: np.ndarray, words: Words, order: int):
+    """The runs of many texts, counted: (part, its tree)."""
+    names, word = np.unique(tokens, return_inverse=True)
+    numbers, codes, home = words.numbers(names), codes_of(names), words.homes(names)
+    # A frequent first word is a root of its own in every part that has runs of it.
+    split, root = words.split(names, word), word.copy()
+    pairs, extra = np.unique(home[word[split + 1]] << 32 | word[split], return_inverse=True)
+    root[split] = len(names) + extra
+    home, owner = np.append(home, pairs >> 32), np.append(np.arange(len(names)), pairs & 0xFFFFFFFF)
+    amount = np.bincount(root, minlength=len(home))
+    used = np.lexsort((owner, home))
+    used = used[amount[used] > 0]
+    place = np.zeros(len(home), np.int64)
+    place[used] = np.arange(len(used))
+    cuts = np.searchsorted(home[used], np.arange(words.parts + 1))
+    roots, amount = names[owner[used]], amount[used]
+    full = np.flatnonzero(np.diff(cuts)).tolist()
+    trees = {p: {"words": roots[cuts[p]:cuts[p + 1]], "counts": [pack(amount[cuts[p]:cuts[p + 1]])], "sizes": []} for p in full}
+    begin, node, stop = np.arange(len(tokens)), place[root], np.repeat(at[1:], np.diff(at))
+    for level in range(1, order):
+        inside = begin + level < stop
+        begin, node, stop = begin[inside], node[inside], stop[inside]
+        tree, node, amount = np.unique(node << 32 | word[begin + level], return_inverse=True, return_counts=True)
+        sizes, follower = np.bincount(tree >> 32, minlength=int(cuts[-1])), tree & 0xFFFFFFFF
+        below = np.append(0, np.cumsum(sizes))[cuts]
+        for p in full:
+            own = follower[below[p]:below[p + 1]]
+            number = numbers[own]
+            trees[p] |= {f"{level}.low": number.astype(np.uint8), f"{level}.high": (number >> 8).astype(np.uint8),
+                         f"{level}.rare": codes[own[number == RARE]]}
+            trees[p]["counts"].append(pack(amount[below[p]:below[p + 1]]))
+            trees[p]["sizes"].append(pack(sizes[cuts[p]:cuts[p + 1]]))
+        cuts = below
+    for p in full:
+        yield p, trees.pop(p)
+
+
+def build_model(docs: DataFrame, folder: str, order: int = ORDER, steps: int = STEPS) -> Model:
     """Count the runs of up to ``order`` words of all texts, and write the model to ``folder``.
 
     Counts are summed within each block of texts before they are dealt out.
-    Returns one entry a file, with its totals; ``once`` and ``twice`` have one for each level.
+    Shares follow in a second step, as they depend on how many runs of the
+    whole corpus occurred once and twice.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    words = frequent_words(docs, parts)
+    sent = shipped(spark, words)
 
     def count(batches):
-        hasher = SpanHasher()
+        hasher, known = SpanHasher(), sent()
         for tokens, at, _ in _blocks(batches, hasher):
-            names, word, amount = np.unique(tokens, return_inverse=True, return_counts=True)
-            cuts = np.searchsorted(part_of(names, parts), np.arange(parts + 1))
-            full = np.flatnonzero(np.diff(cuts)).tolist()
-            rows = {p: ([], [pack(amount[cuts[p]:cuts[p + 1]])], []) for p in full}
-            first_cuts, codes = cuts, codes_of(names)
-            begin, node, stop = np.arange(len(tokens)), word, np.repeat(at[1:], np.diff(at))
-            for level in range(1, order):
-                inside = begin + level < stop
-                begin, node, stop = begin[inside], node[inside], stop[inside]
-                above = int(cuts[-1])
-                tree, node, amount = np.unique((node << 32) | word[begin + level], return_inverse=True, return_counts=True)
-                sizes, follower = np.bincount(tree >> 32, minlength=above), codes[tree & 0xFFFFFFFF]
-                below = np.concatenate(([0], np.cumsum(sizes)))[cuts]
-                for p in full:
-                    under = slice(below[p], below[p + 1])
-                    for column, value in zip(rows[p], (follower[under].tobytes(), pack(amount[under]), pack(sizes[cuts[p]:cuts[p + 1]]))):
-                        column.append(value)
-                cuts = below
-            for p in full:
-                yield pa.RecordBatch.from_pydict({
-                    "part": [p], "words": [names[first_cuts[p]:first_cuts[p + 1]].tobytes()],
-                    **{k: pa.array([v], pa.list_(pa.binary())) for k, v in zip(("codes", "counts", "sizes"), rows.pop(p))}})
+            for p, tree in block_trees(tokens, at, known, order):
+                yield pa.RecordBatch.from_pydict({"part": [p], "tree": [squeezed(tree)]})
 
     def write(batches):
-        from pyarrow.fs import FileSystem
-
-        rows: dict[int, list] = {}
+        trees: dict[int, list] = {}
         for batch in batches:
-            for p, *values in zip(*(c.to_pylist() for c in batch.columns)):
-                rows.setdefault(p, []).append(values)
-        store, path = FileSystem.from_uri(folder)
-        store.create_dir(path, recursive=True)
-        for p in sorted(rows):
-            arrays, totals = ModelPart.build(rows.pop(p))
-            name = f"words-{p:06d}-{uuid.uuid4().hex}"
-            with store.open_output_stream(f"{path}/{name}", compression=None) as file:
-                ModelPart.dump(arrays, file)
+            for p, tree in zip(*(c.to_pylist() for c in batch.columns)):
+                trees.setdefault(p, []).append(tree)
+        hot = sent().hot
+        for p in sorted(trees):
+            arrays, counts, kinds = ModelPart.build([unsqueezed(t) for t in trees.pop(p)])
+            names = ModelPart(arrays).words.values()
+            place = np.searchsorted(names, hot)
+            place[place == len(names)] = 0
+            here = names[place] == hot
+            own = counts[0][~np.isin(names, np.append(hot, START))]
+            levels = [own, *counts[1:]]
             yield pa.RecordBatch.from_pydict({
-                "part": [p], "name": [name], "tokens": [int(totals[0].sum())], "words": [len(totals[0])],
-                "once": [[int((t == 1).sum()) for t in totals]], "twice": [[int((t == 2).sum()) for t in totals]]})
-
-    counted = docs.select("doc_id", "text").mapInArrow(
-        count, "part long, words binary, codes array<binary>, counts array<binary>, sizes array<binary>")
-    files = spread(counted, "part").mapInArrow(
-        write, "part long, name string, tokens long, words long, once array<long>, twice array<long>")
-    return [r.asDict() for r in files.collect()]
-
+                "part": [p], "name": [ModelPart.write(arrays, folder, f"runs-{p:06d}")], "tokens": [int(own.sum())], "words": [len(own)],
+                "once": [[int((c == 1).sum()) for c in levels]], "twice": [[int((c == 2).sum()) for c in levels]],
+                "most": [[int(c.max(initial=0)) for c in counts]], "hot_counts": [np.where(here, counts[0][place], 0).tolist()],
+                "hot_kinds": [np.where(here, kinds[0][place], 0).tolist() if kinds else [0] * len(hot)],
+                "counts": [squeezed((counts, kinds, np.flatnonzero(here), place[here]))]})
+
+    counted = docs.select("doc_id", "text").mapInArrow(count, "part long, tree binary")
+    files = materialize(spread(counted, "part").mapInArrow(
+        write, "part long, name string, tokens long, words long, once array<long>, twice array<long>, most array<long>, "
+               "hot_counts array<long>, hot_kinds array<long>, counts binary"))
+    found = files.drop("counts", "hot_counts", "hot_kinds").collect()
+    hot_counts, hot_kinds = np.zeros((2, len(words.hot)), np.int64)
+    for r in files.select(F.posexplode(F.arrays_zip("hot_counts", "hot_kinds"))).groupBy("pos").agg(
+            F.sum("col.hot_counts").alias("counts"), F.sum("col.hot_kinds").alias("kinds")).collect():
+        hot_counts[r.pos], hot_kinds[r.pos] = r.counts, r.kinds
+    hot_words = hot_counts[(words.hot != START) & (hot_counts > 0)]
+    once, twice = ([sum(r[k][level] for r in found) + (int((hot_words == n).sum()) if level == 0 else 0) for level in range(order)]
+                   for k, n in (("once", 1), ("twice", 2)))
+    most = [max([r.most[level] for r in found] + (hot_counts.tolist() if level == 0 else []), default=0) for level in range(order)]
+    smoothing = Smoothing([discount(*x) for x in zip(once, twice)], most, steps)
+
+    def weigh(batches):
+        for batch in batches:
+            for p, name, data in zip(*batch.columns):
+                counts, kinds, hot, place = unsqueezed(data.as_py())
+                word_kinds = kinds[0].copy() if kinds else np.zeros_like(counts[0])
+                counts[0][place], word_kinds[place] = hot_counts[hot], hot_kinds[hot]
+                weights = ModelPart.write(smoothing.weights(counts, kinds, word_kinds), folder, f"shares-{p.as_py():06d}")
+                yield pa.RecordBatch.from_pydict({"part": [p.as_py()], "names": [[name.as_py(), weights]]})
 
-def part_of(words: np.ndarray, parts: int) -> np.ndarray:
-    """Which part has each word: equal ranges of hashes, in order."""
-    return ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    names = files.select("part", "name", "counts").mapInArrow(weigh, "part long, names array<string>").collect()
+    return Model(folder, {r.part: r.names for r in names}, words, hot_counts, sum(r.tokens for r in found) + int(hot_words.sum()),
+                 sum(r.words for r in found) + len(hot_words), smoothing)
 
 
 def _blocks(batches, hasher):
@@ -218,7 +412,7 @@ def _joined(held):
     return np.concatenate(tokens), at, pa.Table.from_batches(rows)
 
 
-def score_texts(docs: DataFrame, may_learn: Column, order: int = ORDER) -> DataFrame:
+def score_texts(docs: DataFrame, may_learn: Column, order: int = ORDER, steps: int = STEPS) -> DataFrame:
     """How likely each whole text is, in powers of ten, by a model of the texts where ``may_learn`` holds.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens
@@ -226,64 +420,64 @@ def score_texts(docs: DataFrame, may_learn: Column, order: int = ORDER) -> DataF
     each counted once more than it occurred) and ``score`` (each word given up
     to ``order - 1`` before it). Every run of words gives up a part of its
     count; what the runs after a context give up goes to all words as the
-    context without its first word has them. NULL and empty texts are an end
-    only. Without anything to learn from, all scores are 0.
+    context without its first word has them. These shares are rounded to
+    ``steps`` steps; with 255, a share is off by less than 5 % in a corpus of
+    a billion words. NULL and empty texts are an end only. Without anything to
+    learn from, all scores are 0.
     """
     spark = docs.sparkSession
     text = F.col("text").cast("string").alias("text")
-    folder = work_path(spark, "ngrams")
-    files = build_model(docs.where(may_learn).select("doc_id", text), folder, order)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    all_tokens, all_words = (sum(f[k] for f in files) for k in ("tokens", "words"))
-    less = [discount(sum(f["once"][k] for f in files), sum(f["twice"][k] for f in files)) for k in range(order)]
-    names = spark.sparkContext.broadcast({f["part"]: f["name"] for f in files})
+    model = shipped(spark, build_model(docs.where(may_learn).select("doc_id", text), work_path(spark, "ngrams"), order, steps))
 
     def run(batches):
-        hasher = SpanHasher()
+        hasher, m = SpanHasher(), model()
         for tokens, at, rows in _blocks(batches, hasher):
-            words, word = np.unique(tokens, return_inverse=True)
-            codes, stop = codes_of(words), np.repeat(at[1:], np.diff(at))
-            count = np.zeros(len(words))
-            # By the number of words before: what a token has of its own there, and its share of what is given up.
-            kept, back_off = np.zeros((order, len(tokens)), np.float32), np.ones((order, len(tokens)), np.float32)
-            by_word = np.argsort(word)
-            cuts = np.searchsorted(part_of(words, parts), np.arange(parts + 1))
-            below = np.searchsorted(word[by_word], cuts)
-            for p, name in names.value.items():
-                own = slice(cuts[p], cuts[p + 1])
-                if own.start == own.stop:
+            names, word = np.unique(tokens, return_inverse=True)
+            numbers, stop = m.words.numbers(names), np.repeat(at[1:], np.diff(at))
+            wanted = numbers.astype(np.uint64) << np.uint64(32) | np.where(numbers == RARE, codes_of(names), 0).astype(np.uint64)
+            count, place = np.zeros(len(names)), np.full(len(names), -1)
+            # By the number of words before: what a token keeps of its own there, and its share of what is given up.
+            kept, given = np.zeros((order, len(tokens)), np.float32), np.ones((order, len(tokens)), np.float32)
+            homes, split = m.words.homes(names), m.words.split(names, word)
+            cuts, home = np.searchsorted(homes, np.arange(m.words.parts + 1)), homes[word]
+            home[split] = homes[word[split + 1]]
+            by_home = np.argsort(home)
+            below = np.searchsorted(home[by_home], np.arange(m.words.parts + 1))
+            hot = np.flatnonzero(np.isin(names, m.words.hot))
+            for p, files in m.files.items():
+                begin = by_home[below[p]:below[p + 1]]
+                if not len(begin):
                     continue
-                part = ModelPart.open(folder, name)
-                place = part.words.find(words[own])
-                known = place >= 0
-                count[own][known] = part.counts(0, place[known])
-                begin = by_word[below[p]:below[p + 1]]
-                node = place[word[begin] - own.start]
+                part = ModelPart.open(m.folder, files)
+                here = np.append(np.arange(cuts[p], cuts[p + 1]), hot)
+                place[here] = part.words.find(names[here])
+                known = here[place[here] >= 0]
+                count[known] = part.word_counts(place[known])[0]
+                node = place[word[begin]]
                 for level in range(1, order):
                     on = (node >= 0) & (begin + level < stop[begin])
                     begin, node = begin[on], node[on]
                     if not len(begin):
                         break
-                    to, seen = begin + level, part.counts(level - 1, node)
-                    kinds, node = part.followers(level, node, codes[word[to]])
-                    back_off[level, to] = less[level] * kinds / seen
-                    found = node >= 0
-                    kept[level, to[found]] = (part.counts(level, node[found]) - less[level]) / seen[found]
-            if all_tokens:
-                alone = (np.maximum(count - less[0], 0) + less[0] * all_words / (all_words + 1)) / all_tokens
+                    to = begin + level
+                    node, kept[level, to], given[level, to] = m.smoothing.follow(part, level, node, wanted[word[to]])
+            count[hot] = m.hot_counts[np.searchsorted(m.words.hot, names[hot])]
+            if m.tokens:
+                less = m.smoothing.less[0]
+                alone = (np.maximum(count - less, 0) + less * m.kinds / (m.kinds + 1)) / m.tokens
             else:
-                alone = np.ones(len(words))
-            base = np.log10((count + 1) / (all_tokens + all_words + 1))
+                alone = np.ones(len(names))
+            base = np.log10((count + 1) / (m.tokens + m.kinds + 1))
             likely = alone[word]
             for level in range(1, order):
-                likely = kept[level] + back_off[level] * likely
+                likely = kept[level] + given[level] * likely
             likely = np.log10(np.minimum(likely, 1))
             sums = []
             for x in ((count > 0)[word].astype(np.int64), base[word], likely):
                 x[at[:-1]] = 0  # nothing is asked about the start
                 sums.append(np.add.reduceat(x, at[:-1]))
             yield from pa.table([rows.column("doc_id"), pa.array(np.diff(at) - 1), pa.array(sums[0]),
-                                 pa.array(np.full(len(at) - 1, all_tokens)), pa.array(sums[1]), pa.array(sums[2])],
+                                 pa.array(np.full(len(at) - 1, m.tokens)), pa.array(sums[1]), pa.array(sums[2])],
                                 ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]).to_batches()
 
     return docs.select("doc_id", text).mapInArrow(

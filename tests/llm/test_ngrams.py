@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.llm.elias_fano import Increasing
+from rosterflow.llm.elias_fano import Increasing, Marked
 from rosterflow.llm.ngrams import score_texts
 
 
@@ -24,6 +24,13 @@ def test_sequences_find_their_numbers(n, top):
     found = Increasing.of(values).find(np.concatenate((values, others)))
     place = {v: i for i, v in enumerate(values.tolist())}
     assert found.tolist() == [place.get(v, -1) for v in values.tolist() + others.tolist()]
+    assert Increasing.of(values).values().tolist() == values.tolist()
+
+
+@pytest.mark.parametrize("n", [0, 1, 64, 1000])
+def test_marked_positions_are_counted(n):
+    flags = np.random.default_rng(n).random(n) < 0.3
+    assert Marked.of(flags).find(np.arange(n)).tolist() == np.where(flags, np.cumsum(flags) - 1, -1).tolist()
 
 
 def sample():
@@ -102,9 +109,11 @@ def plain_scores(learned, asked, order):
 def test_scores_equal_a_plain_reading(spark, order):
     texts = sample() + ["the w1 w2 w3 w4 w5"] * 300 + ["w9 w1 w2 w3 w4 w6"] * 2
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
-    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 3 != 0, order).collect()}
-    want = plain_scores([t for i, t in enumerate(texts) if i % 3], texts, order)
-    assert all(math.isclose(got[i], s, rel_tol=1e-5, abs_tol=1e-5) for i, s in enumerate(want))
+    want = list(plain_scores([t for i, t in enumerate(texts) if i % 3], texts, order))
+    exact = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 3 != 0, order, 2**32 - 1).collect()}
+    assert all(math.isclose(exact[i], s, rel_tol=1e-5, abs_tol=1e-5) for i, s in enumerate(want))
+    rounded = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 3 != 0, order).collect()}
+    assert all(abs(rounded[i] - s) <= 0.01 * len(plain_tokens(texts[i])) for i, s in enumerate(want))
 
 
 def test_word_order_beyond_neighbours_counts(spark):
