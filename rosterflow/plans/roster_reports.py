@@ -11,8 +11,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators import access, callings, edits, maps, quality, reports, review, roles
-from rosterflow.schemas import ASSIGNMENT_STATUSES
+from rosterflow.operators import access, callings, edits, extracts, maps, quality, reports, review, roles
+from rosterflow.schemas import ASSIGNMENT_STATUSES, ROLES
 from rosterflow.session import work_path
 from rosterflow.sources.mirror import mirror_action_counts, plan_mirror
 from rosterflow.sources.snapshots import write_snapshot
@@ -156,6 +156,19 @@ def sensitivity_filter(spark: SparkSession, root: str) -> DataFrame:
     return access.filter_by_sensitivity(t["visits"], t["tasks"], t["profiles"])
 
 
+def role_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write visits and tasks by permission level below ``out``, and list what each role then reads: role, table_name, row_id."""
+    t, out = Tables(spark, root), out or work_path(spark, "extracts")
+    listed = None
+    for name, limit in (("visits", access.visit_limit()), ("tasks", access.task_limit())):
+        written = extracts.write_extract(t[name], limit, f"{out.rstrip('/')}/{name}")
+        for role in ROLES:
+            rows = extracts.extract_for(written, role).select(
+                F.lit(role).alias("role"), F.lit(name).alias("table_name"), F.col("id").alias("row_id"))
+            listed = rows if listed is None else listed.unionByName(rows)
+    return listed
+
+
 def viewer_tasks(spark: SparkSession, root: str, statuses: Sequence[str] = ("Not Started", "In Progress"),
                  mine: bool = False) -> DataFrame:
     t = Tables(spark, root)
