@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators import access, callings, edits, extracts, maps, quality, reports, review, roles
+from rosterflow.operators import access, callings, edits, extracts, map_clusters, maps, quality, reports, review, roles
 from rosterflow.schemas import ASSIGNMENT_STATUSES, ROLES
 from rosterflow.session import work_path
 from rosterflow.sources.mirror import mirror_action_counts, plan_mirror
@@ -133,6 +133,12 @@ def point_clusters(spark: SparkSession, root: str, zooms: Sequence[int] = range(
     return maps.cluster_points(located_points(spark, root), zooms)
 
 
+def nested_point_clusters(spark: SparkSession, root: str, zooms: Sequence[int] = range(8, 17)) -> DataFrame:
+    """Map clusters at each zoom, and the cluster that each joins a zoom further out."""
+    points = located_points(spark, root)
+    return map_clusters.nested_clusters(points.withColumnRenamed("point_id", "id"), zooms)
+
+
 def point_extent(spark: SparkSession, root: str) -> DataFrame:
     return maps.map_extent(located_points(spark, root))
 
