@@ -1,7 +1,7 @@
 """Checks of a pull against stored people, edits and earlier pulls, each beside a plain loop."""
 
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from statistics import median
 
 import pytest
@@ -130,3 +130,13 @@ def test_recovered_values_equal_a_plain_search(spark, data_root, sample):
                     want[(*key, c)] = (r.full_name, r[c], None if value is None else str(value).lower(), rows[good[0][1:]].pulled_at if good else None)
     got = {(r.source_file, r.row_number, r.column_name): tuple(r)[3:] for r in sr.values_to_recover(spark, root).collect()}
     assert got == want and any(w[2] for w in want.values())
+
+
+def test_only_lost_columns_are_looked_up(spark):
+    early, late = datetime(2026, 8, 2), datetime(2026, 8, 9)
+    cells = {"full_name": "Doe, Al", "move_in_date": "2 Jan 2001", "is_married": "Yes", "is_single": "No"}
+    rows = b.export(spark, [cells], pulled_at=early, source_file="a").unionByName(
+        b.export(spark, [cells | {"is_married": "?"}], pulled_at=late, source_file="b"))
+    found = review.recovered_values(rows, late)
+    assert [(r.column_name, r.lost_value, r.recovered_value) for r in found.collect()] == [("is_married", "?", "true")]
+    assert "array_contains(_lost" in found._jdf.queryExecution().optimizedPlan().toString()
