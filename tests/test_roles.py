@@ -85,3 +85,11 @@ def test_accounts_without_a_profile_are_listed(spark, data_root):
     assert len(got) == t["accounts"].count() and [r.created_at for r in got] == sorted((r.created_at for r in got), reverse=True)
     other = next(i for i, role in roles.items() if role != "bishop")
     assert list_users(t["accounts"], t["profiles"], other).count() == 0
+
+
+def test_latest_before_broadcasts_nothing(spark):
+    rows = spark.createDataFrame([("a", 3, 0)], "k string, t int, n int")
+    events = spark.createDataFrame([("a", 1, "e")], "k string, t int, v string")
+    found = latest_before(rows, events, "k", ["t"], ["v"], F.col("t"))
+    assert [r.v for r in found.collect()] == ["e"]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
