@@ -27,20 +27,27 @@ class Pointers:
     The numbers of the parents never fall, so they are written in unary: bit
     ``parent + i`` is set for the i-th child, and the children of a node lie
     between two neighbouring zeros. ``zeros`` counts the zeros before each 64
-    bits and serves as the index of a search.
+    bits and serves as the index of a search; it follows from the bits, so only
+    they need to be stored.
     """
 
-    def __init__(self, bits: np.ndarray, zeros: np.ndarray):
-        self.bits, self.zeros = bits, zeros
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+        zeros = np.zeros(len(bits) + 1, np.uint32 if len(bits) < 1 << 26 else np.int64)
+        np.cumsum(64 - np.bitwise_count(bits), out=zeros[1:])
+        self.zeros = zeros
 
     @classmethod
     def of(cls, parents: np.ndarray, nodes: int) -> Pointers:
         length = nodes + len(parents) + 1
         flags = np.zeros(-(-length // 64) * 64, np.uint8)
         flags[parents + np.arange(len(parents))] = 1
-        bits = np.packbits(flags, bitorder="little").view("<u8")
-        ones = np.bitwise_count(bits).astype(np.int64)
-        return cls(bits, np.concatenate(([0], np.cumsum(64 - ones))).astype(np.uint32 if length < 1 << 32 else np.int64))
+        return cls(np.packbits(flags, bitorder="little").view("<u8"))
+
+    def sizes(self, nodes: int) -> np.ndarray:
+        """How many children each of the first ``nodes`` nodes has."""
+        ends = np.flatnonzero(np.unpackbits(self.bits.view(np.uint8), bitorder="little") == 0)[:nodes]
+        return np.diff(ends, prepend=-1) - 1
 
     def _zero(self, k: np.ndarray) -> np.ndarray:
         """The position of the k-th zero, counted from 0; there must be one."""
@@ -58,27 +65,37 @@ class Pointers:
 
     def range(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first child of each node, and the one after its last."""
-        first = np.zeros(len(nodes), np.int64)
-        first[nodes > 0] = self._zero(nodes[nodes > 0] - 1) - nodes[nodes > 0] + 1
-        return first, self._zero(nodes) - nodes
+        start = np.where(nodes > 0, self._zero(np.maximum(nodes - 1, 0)) + 1, 0)
+        # The children end at the next zero, mostly within the same 64 bits.
+        shift = start & 63
+        ones = self.bits[start >> 6] >> shift.astype(np.uint64)
+        size = np.bitwise_count(ones & ~(ones + np.uint64(1))).astype(np.int64)
+        beyond = np.flatnonzero(size + shift == 64)
+        size[beyond] = self._zero(nodes[beyond]) - start[beyond]
+        return start - nodes, start - nodes + size
 
 
 class Marked:
     """Some positions of a sequence, a bit for each, and how many are marked before each 64 of them."""
 
-    def __init__(self, bits: np.ndarray, before: np.ndarray):
-        self.bits, self.before = bits, before
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+        self.before = np.zeros(len(bits) + 1, np.uint32 if len(bits) < 1 << 26 else np.int64)
+        np.cumsum(np.bitwise_count(bits), out=self.before[1:])
 
     @classmethod
     def of(cls, flags: np.ndarray) -> Marked:
-        bits = np.packbits(np.append(flags, np.zeros(-len(flags) % 64, bool)), bitorder="little").view("<u8")
-        before = np.cumsum(np.bitwise_count(bits), dtype=np.int64) - np.bitwise_count(bits)
-        return cls(bits, before.astype(np.uint32 if len(flags) < 1 << 32 else np.int64))
+        return cls(np.packbits(np.append(flags, np.zeros(-len(flags) % 64, bool)), bitorder="little").view("<u8"))
+
+    def place(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether these positions are marked, and how many marked ones stand before each."""
+        word, bit = self.bits[at >> 6], np.uint64(1) << (at & 63).astype(np.uint64)
+        return (word & bit) != 0, self.before[at >> 6].astype(np.int64) + np.bitwise_count(word & (bit - np.uint64(1)))
 
     def find(self, at: np.ndarray) -> np.ndarray:
         """How many marked positions stand before each of these, or -1 for those that aren't marked."""
-        word, bit = self.bits[at >> 6], np.uint64(1) << (at & 63).astype(np.uint64)
-        return np.where(word & bit, self.before[at >> 6].astype(np.int64) + np.bitwise_count(word & (bit - np.uint64(1))), -1)
+        marked, before = self.place(at)
+        return np.where(marked, before, -1)
 
 
 class Increasing(Pointers):
@@ -88,8 +105,8 @@ class Increasing(Pointers):
     node that it belongs to.
     """
 
-    def __init__(self, low: np.ndarray, bits: np.ndarray, zeros: np.ndarray):
-        super().__init__(bits, zeros)
+    def __init__(self, low: np.ndarray, bits: np.ndarray):
+        super().__init__(bits)
         self.low, self.shift = low, np.uint64(8 * low.shape[1])
 
     @classmethod
@@ -100,7 +117,7 @@ class Increasing(Pointers):
         low = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(n, 8)[:, :size])
         rest = (values >> np.uint64(8 * size)).astype(np.int64)
         tree = Pointers.of(rest, int(rest[-1]) + 1 if n else 0)
-        return cls(low, tree.bits, tree.zeros)
+        return cls(low, tree.bits)
 
     def values(self) -> np.ndarray:
         """All numbers, in order."""

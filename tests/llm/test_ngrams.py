@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.llm.elias_fano import Increasing, Marked
-from rosterflow.llm.ngrams import score_texts
+from rosterflow.llm.ngrams import build_model, score_texts
 
 
 def plain_tokens(text):
@@ -150,3 +150,12 @@ def test_nothing_to_learn_and_repeated_rows(spark):
     assert {(r.score, r.base_score) for r in score_texts(docs, F.lit(False)).collect()} == {(0, 0)}
     assert len(score_texts(docs, F.lit(True)).collect()) == 3
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_model_files_take_little_room(spark, tmp_path):
+    # Made-up words; nearly every run of them occurs once.
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(400)) for _ in range(500)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(2)
+    build_model(docs, tmp_path.as_uri())
+    assert sum(f.stat().st_size for f in tmp_path.iterdir()) < 5.2 * sum(len(t.split()) + 1 for t in texts)
